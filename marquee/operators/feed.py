@@ -130,3 +130,11 @@ def publish_rating_feed(ratings: DataFrame, movies: DataFrame, users: DataFrame)
         F.transform("rs", lambda r: F.struct(r["author"].alias("author"), r["rating"].alias("rating"),
                                              r["timestamp"].alias("timestamp"))).alias("reviews"))
     return out, rejected
+
+
+# DuckDB statement over the stored tables (views ratings, rated_movies, raters)
+# stating the user table of the feed.
+STORE_USERS_SQL = """
+SELECT CAST(userId AS VARCHAR) AS userId, CAST(age AS VARCHAR) AS age, gender, occupation, zipcode
+FROM raters
+WHERE userId IN (SELECT r.userId FROM ratings r JOIN rated_movies m ON r.movieId = m.movieId)"""

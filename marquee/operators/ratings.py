@@ -142,3 +142,119 @@ def genres_from_flags(movies: DataFrame) -> DataFrame:
 
 def flag_columns() -> list[str]:
     return [c for c, _ in GENRE_FLAGS]
+
+
+# DuckDB statements over the stored tables, stating what the rating jobs return.
+# Views: ratings, rated_movies, raters.
+_CLEAN_RATINGS_CTE = """
+clean AS (
+  SELECT DISTINCT r.userId, r.movieId, r.rating, r.timestamp, to_timestamp(r.timestamp) AS rated_at
+  FROM ratings r
+  WHERE r.rating BETWEEN 1 AND 5
+    AND r.movieId IN (SELECT movieId FROM rated_movies)
+    AND r.userId IN (SELECT userId FROM raters))"""
+
+VALIDATE_RATINGS_SQL = f"WITH {_CLEAN_RATINGS_CTE} SELECT * FROM clean"
+
+RATING_REJECTS_SQL = """
+WITH flagged AS (
+  SELECT r.userId, r.movieId, r.rating, r.timestamp,
+         CASE WHEN r.rating IS NULL OR r.rating NOT BETWEEN 1 AND 5 THEN 'bad_rating'
+              WHEN m.movieId IS NULL THEN 'unknown_movie'
+              WHEN u.userId IS NULL THEN 'unknown_user' END AS reason
+  FROM ratings r
+  LEFT JOIN rated_movies m ON r.movieId = m.movieId
+  LEFT JOIN raters u ON r.userId = u.userId),
+valid AS (
+  SELECT userId, movieId, rating, timestamp, count(*) AS n FROM flagged WHERE reason IS NULL
+  GROUP BY userId, movieId, rating, timestamp)
+SELECT reason, count(*) AS rows FROM flagged WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'repeat' AS reason, sum(n - 1) AS rows FROM valid HAVING sum(n - 1) > 0"""
+
+MOVIE_RATING_SUMMARY_SQL = f"""
+WITH {_CLEAN_RATINGS_CTE}
+SELECT c.movieId, m.title, count(*) AS ratings, count(DISTINCT c.userId) AS raters,
+       avg(c.rating)::DOUBLE AS avg_rating
+FROM clean c JOIN rated_movies m ON c.movieId = m.movieId
+GROUP BY c.movieId, m.title"""
+
+TOP_RATED_MOVIES_SQL = f"""
+WITH s AS ({MOVIE_RATING_SUMMARY_SQL})
+SELECT row_number() OVER (ORDER BY avg_rating DESC, ratings DESC, movieId ASC)::INTEGER AS rank,
+       movieId, title, ratings, avg_rating
+FROM s WHERE ratings >= 20
+ORDER BY avg_rating DESC, ratings DESC, movieId ASC LIMIT 10"""
+
+USER_RATING_SUMMARY_SQL = f"""
+WITH {_CLEAN_RATINGS_CTE}
+SELECT userId, count(*) AS ratings, count(DISTINCT movieId) AS movies, avg(rating)::DOUBLE AS avg_rating,
+       min(rated_at) AS first_at, max(rated_at) AS last_at
+FROM clean GROUP BY userId"""
+
+# The 19 genre flag columns and the genre names they stand for.
+_GENRE_UNPIVOT = """
+flags AS (
+  SELECT movieId, CASE flag WHEN 'Film_Noir' THEN 'Film-Noir' WHEN 'Sci_Fi' THEN 'Sci-Fi' ELSE flag END AS genre
+  FROM (UNPIVOT rated_movies
+        ON unknown, Action, Adventure, Animation, Children, Comedy, Crime, Documentary, Drama, Fantasy,
+           Film_Noir, Horror, Musical, Mystery, Romance, Sci_Fi, Thriller, War, Western
+        INTO NAME flag VALUE v)
+  WHERE v = 1)"""
+
+GENRE_RATING_SUMMARY_SQL = f"""
+WITH {_CLEAN_RATINGS_CTE}, {_GENRE_UNPIVOT}
+SELECT f.genre, count(*) AS ratings, count(DISTINCT c.movieId) AS movies, avg(c.rating)::DOUBLE AS avg_rating
+FROM clean c JOIN flags f ON c.movieId = f.movieId
+GROUP BY f.genre"""
+
+OCCUPATION_GENRE_PREFERENCES_SQL = f"""
+WITH {_CLEAN_RATINGS_CTE}, {_GENRE_UNPIVOT},
+people AS (
+  SELECT userId, lower(regexp_replace(occupation, '^\\s+|\\s+$', '', 'g')) AS occupation
+  FROM raters WHERE occupation IS NOT NULL)
+SELECT p.occupation, f.genre, count(*) AS ratings, avg(c.rating)::DOUBLE AS avg_rating
+FROM clean c JOIN flags f ON c.movieId = f.movieId JOIN people p ON c.userId = p.userId
+GROUP BY p.occupation, f.genre"""
+
+AGE_GENDER_RATINGS_SQL = f"""
+WITH {_CLEAN_RATINGS_CTE},
+people AS (
+  SELECT userId, (floor(age / 10) * 10)::INTEGER AS age_band,
+         upper(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) AS gender
+  FROM raters WHERE age BETWEEN 1 AND 120 AND gender IS NOT NULL)
+SELECT p.age_band, p.gender, count(*) AS ratings, avg(c.rating)::DOUBLE AS avg_rating
+FROM clean c JOIN people p ON c.userId = p.userId
+GROUP BY p.age_band, p.gender"""
+
+RATINGS_PER_MONTH_SQL = f"""
+WITH {_CLEAN_RATINGS_CTE}
+SELECT date_trunc('month', (timezone('UTC', rated_at))::DATE)::DATE AS month, count(*) AS ratings,
+       avg(rating)::DOUBLE AS avg_rating
+FROM clean GROUP BY 1"""
+
+ALSO_RATED_SQL = f"""
+WITH {_CLEAN_RATINGS_CTE},
+audience AS (SELECT DISTINCT userId FROM clean WHERE movieId = 1),
+shared AS (
+  SELECT c.movieId, count(DISTINCT c.userId) AS shared
+  FROM clean c WHERE c.movieId <> 1 AND c.userId IN (SELECT userId FROM audience)
+  GROUP BY c.movieId)
+SELECT row_number() OVER (ORDER BY s.shared DESC, s.movieId ASC)::INTEGER AS rank, s.movieId, m.title, s.shared
+FROM shared s LEFT JOIN rated_movies m ON s.movieId = m.movieId
+ORDER BY s.shared DESC, s.movieId ASC LIMIT 20"""
+
+GENRES_FROM_FLAGS_SQL = """
+SELECT movieId, title,
+       list_filter([
+         CASE WHEN unknown = 1 THEN 'unknown' END, CASE WHEN Action = 1 THEN 'Action' END,
+         CASE WHEN Adventure = 1 THEN 'Adventure' END, CASE WHEN Animation = 1 THEN 'Animation' END,
+         CASE WHEN Children = 1 THEN 'Children' END, CASE WHEN Comedy = 1 THEN 'Comedy' END,
+         CASE WHEN Crime = 1 THEN 'Crime' END, CASE WHEN Documentary = 1 THEN 'Documentary' END,
+         CASE WHEN Drama = 1 THEN 'Drama' END, CASE WHEN Fantasy = 1 THEN 'Fantasy' END,
+         CASE WHEN Film_Noir = 1 THEN 'Film-Noir' END, CASE WHEN Horror = 1 THEN 'Horror' END,
+         CASE WHEN Musical = 1 THEN 'Musical' END, CASE WHEN Mystery = 1 THEN 'Mystery' END,
+         CASE WHEN Romance = 1 THEN 'Romance' END, CASE WHEN Sci_Fi = 1 THEN 'Sci-Fi' END,
+         CASE WHEN Thriller = 1 THEN 'Thriller' END, CASE WHEN War = 1 THEN 'War' END,
+         CASE WHEN Western = 1 THEN 'Western' END], lambda x: x IS NOT NULL) AS genres
+FROM rated_movies"""

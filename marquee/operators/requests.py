@@ -50,3 +50,30 @@ def popular_requested_titles(parsed: DataFrame, k: int = 20) -> DataFrame:
     top = counts.orderBy(F.desc("requests"), F.asc("film_name")).limit(k)
     w = Window.orderBy(F.desc("requests"), F.asc("film_name"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "film_name", "requests")
+
+
+# DuckDB statements over the stored api_requests table stating the parsed requests.
+PARSE_REQUESTS_SQL = """
+WITH j AS (
+  SELECT request_id, received_at, route, doc, json_type(doc) = 'OBJECT' AS is_obj
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body ELSE 'null' END AS doc FROM api_requests)),
+v AS (
+  SELECT request_id, received_at, route,
+         CASE WHEN is_obj AND json_type(doc, '$.film_name') = 'VARCHAR'
+              THEN json_extract_string(doc, '$.film_name') ELSE '' END AS raw_name,
+         CASE WHEN is_obj AND json_type(doc, '$.prefix') = 'VARCHAR'
+              THEN json_extract_string(doc, '$.prefix') ELSE '' END AS raw_prefix
+  FROM j)
+SELECT request_id, received_at, route,
+       CASE WHEN route = '/recommend' THEN regexp_replace(raw_name, '^\\s+|\\s+$', '', 'g') END AS film_name,
+       CASE WHEN route = '/autocomplete' THEN raw_prefix END AS prefix,
+       CASE WHEN route = '/recommend' THEN regexp_replace(raw_name, '^\\s+|\\s+$', '', 'g') = ''
+            WHEN route = '/autocomplete' THEN raw_prefix = ''
+            ELSE TRUE END AS blank
+FROM v"""
+
+POPULAR_REQUESTED_TITLES_SQL = f"""
+WITH p AS ({PARSE_REQUESTS_SQL}),
+c AS (SELECT film_name, count(*) AS requests FROM p WHERE route = '/recommend' AND NOT blank GROUP BY film_name)
+SELECT row_number() OVER (ORDER BY requests DESC, film_name ASC)::INTEGER AS rank, film_name, requests
+FROM c ORDER BY requests DESC, film_name ASC LIMIT 20"""

@@ -30,3 +30,24 @@ def ensure_table(spark: SparkSession, path: str, ddl: str) -> None:
         spark.read.parquet(path).limit(0).collect()
     except AnalysisException:
         spark.createDataFrame([], ddl).write.mode("ignore").parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """Folder and options for a streaming file source over ``path``.
+
+    File stream sources watch folders; a table stored as a single file is
+    watched through its folder with a file-name filter.
+    """
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return hpath.getParent().toString(), {"pathGlobFilter": hpath.getName()}
+    return path, {}

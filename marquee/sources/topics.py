@@ -24,14 +24,17 @@ class TopicSource:
     ``path`` is a Parquet folder or file of messages.  With ``kafka_servers``
     the topic ``name`` is read from Kafka instead, and ``ingest_seq`` is the
     Kafka offset (one partition) or must be supplied upstream.
-    ``max_files_per_trigger`` bounds a micro-batch for stored folders whose
-    files are offset segments.
+    ``max_files_per_trigger`` bounds a micro-batch for stored folders.  A
+    folder written by ``write_topic_segments`` holds one file per offset
+    segment of at most ``segment_size`` messages, which turns a message bound
+    into a file bound.
     """
 
     path: str | None = None
     name: str | None = None
     kafka_servers: str | None = None
     max_files_per_trigger: int | None = None
+    segment_size: int | None = None
     options: dict[str, str] = field(default_factory=dict)
 
 
@@ -65,10 +68,18 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, limit: int | Non
         if limit:
             reader = reader.option("maxOffsetsPerTrigger", str(limit))
         return _kafka_rows(reader.load())
-    reader = spark.readStream.schema(schemas.MESSAGES).options(**source.options)
-    if source.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(source.max_files_per_trigger))
-    return reader.parquet(source.path)
+    from .tables import stream_location
+
+    folder, opts = stream_location(spark, source.path)
+    reader = spark.readStream.schema(schemas.MESSAGES).options(**opts).options(**source.options)
+    max_files = source.max_files_per_trigger
+    if limit and source.segment_size:
+        if source.segment_size > limit:
+            raise ValueError("topic segments are larger than the per-batch message limit")
+        max_files = max(1, limit // source.segment_size)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(folder)
 
 
 def decode(c) -> F.Column:
@@ -97,3 +108,12 @@ def write_topic(df: DataFrame, path: str, key: F.Column | str, value: F.Column |
         out.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save()
     else:
         out.withColumn("topic", F.lit(topic)).write.mode(mode).parquet(path)
+
+
+def segment_number(segment_size: int) -> F.Column:
+    """Offset segment of a message: consecutive offsets of one partition, ``segment_size`` at a time.
+
+    Replayed copies repeat the whole delivery, offset included, so they always
+    fall in the same segment as the original.
+    """
+    return F.floor(F.col("offset") / F.lit(segment_size)).cast("bigint")
