@@ -87,3 +87,37 @@ def as_variant_array(v: Column) -> Column:
 def to_json_text(v: Column) -> Column:
     """Compact JSON text of a VARIANT (object keys come out sorted)."""
     return F.to_json(v)
+
+
+def with_members(df, source: str, names: list[str], prefix: str = "_m_", keep: list[str] | None = None):
+    """Stage the members of a VARIANT object column into their own columns.
+
+    Adds ``{prefix}is_object``, ``{prefix}{name}`` (the member's VARIANT,
+    NULL unless ``source`` is an object having it) and
+    ``{prefix}{name}_kind`` (its JSON type).  Each
+    step is its own projection, so the object test and every member lookup
+    run once per row instead of once per use (Catalyst does not merge
+    projections that would repeat such expressions).
+    """
+    keep = list(keep if keep is not None else [c for c in df.columns if c != source])
+    obj = df.select(*keep, F.when(is_object(F.col(source)), F.col(source)).alias("_obj"))
+    members = obj.select(*keep, F.col("_obj").isNotNull().alias(f"{prefix}is_object"),
+                         *[member(F.col("_obj"), n).alias(f"{prefix}{n}") for n in names])
+    return members.select(*keep, f"{prefix}is_object", *[F.col(f"{prefix}{n}") for n in names],
+                          *[json_kind(F.col(f"{prefix}{n}")).alias(f"{prefix}{n}_kind") for n in names])
+
+
+def typed(member_col: str, spark_type: str) -> Column:
+    """Typed value of a staged member (see ``with_members``): NULL unless its JSON type fits."""
+    m, kind = F.col(member_col), F.col(f"{member_col}_kind")
+    number = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+    fits = {
+        "string": kind == "STRING",
+        "boolean": kind == "BOOLEAN",
+        "int": kind == "BIGINT",
+        "bigint": kind == "BIGINT",
+        "float": number,
+        "double": number,
+        "array<int>": (kind == "ARRAY<BIGINT>") | (kind == "ARRAY<VOID>"),
+    }[spark_type]
+    return F.when(fits, _get(m, spark_type))

@@ -17,17 +17,23 @@ from ..schemas import CATALOGUE_COLUMNS
 
 
 def latest_movies(movie_rows: DataFrame) -> DataFrame:
-    """Merge parsed movie rows (one per delivery) into the catalogue.
-
-    Adds ``first_seen``/``first_seq`` (the arrival order other operators use)
-    and ``deliveries`` (distinct deliveries of the id).
+    """Merge parsed movie rows into the catalogue.
+
+    Replayed copies of a delivery may still be present: they are identical,
+    so they cannot change the chosen version or the arrival.  The version
+    merge is partially aggregated, so each input partition ships one row per
+    movie instead of every delivery; deliveries are counted as distinct
+    ``ingest_seq`` over a two-column projection, and the two aggregates,
+    both hash-partitioned on ``id``, are joined without another shuffle of
+    the message bodies.
     """
     order = F.struct("msg_time", "ingest_seq")
-    merged = (movie_rows.where(F.col("id").isNotNull())
-              .groupBy("id")
-              .agg(F.max_by(F.struct(*[c for c in CATALOGUE_COLUMNS if c != "id"]), order).alias("cur"),
-                   F.min(order).alias("first"),
-                   F.count("*").alias("deliveries")))
+    rows = movie_rows.where(F.col("id").isNotNull())
+    versions = (rows.groupBy("id")
+                .agg(F.max_by(F.struct(*[c for c in CATALOGUE_COLUMNS if c != "id"]), order).alias("cur"),
+                     F.min(order).alias("first")))
+    counts = rows.select("id", "ingest_seq").groupBy("id").agg(F.count_distinct("ingest_seq").alias("deliveries"))
+    merged = versions.join(counts, "id")
     return merged.select("id", *[F.col(f"cur.{c}").alias(c) for c in CATALOGUE_COLUMNS if c != "id"],
                          F.col("first.msg_time").alias("first_seen"),
                          F.col("first.ingest_seq").alias("first_seq"), "deliveries")

@@ -24,17 +24,17 @@ _MOVIE_READERS = {
 INT32_TEXT = r"^-?[0-9]+$"
 
 
-def movie_columns(v: Column) -> list[Column]:
-    """The 14 movie columns of a parsed movie object (all NULL unless v is an object)."""
-    obj = F.when(J.is_object(v), v)
+def parse_movie_values(df: DataFrame, source: str, keep: list[str]) -> DataFrame:
+    """The 14 movie columns from VARIANT column ``source`` (all NULL unless it is an object)."""
+    names = [n for n, _ in MOVIE_FIELDS]
+    staged = J.with_members(df, source, names, keep=keep)
     cols = []
     for name, spark_type in MOVIE_FIELDS:
-        m = J.member(obj, name)
         if name == "release_date":
-            cols.append(lenient_release_date(J.as_string(m)).alias(name))
+            cols.append(lenient_release_date(J.typed(f"_m_{name}", "string")).alias(name))
         else:
-            cols.append(_MOVIE_READERS[spark_type](m).alias(name))
-    return cols
+            cols.append(J.typed(f"_m_{name}", spark_type).alias(name))
+    return staged.select(*keep, *cols)
 
 
 def enrich_movies(df: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ def parse_movie_messages(messages: DataFrame) -> DataFrame:
     Junk (NULL, non-JSON or non-object bodies) gives a row whose 14 movie
     columns are all NULL, so no message is lost; ``movie_quarantine`` says why.
     """
-    v = J.parse_json_text(F.col("value").cast("string"))
-    parsed = messages.select("ingest_seq", "msg_time", *movie_columns(v))
-    return enrich_movies(parsed)
+    parsed = messages.select("ingest_seq", "msg_time",
+                             J.parse_json_text(F.col("value").cast("string")).alias("_v"))
+    return enrich_movies(parse_movie_values(parsed, "_v", ["ingest_seq", "msg_time"]))
 
 
 def stream_movie_rows(messages: DataFrame) -> DataFrame:
@@ -80,36 +80,35 @@ def key_movie_id(key: Column) -> Column:
     return F.when(text.rlike(INT32_TEXT), text.try_cast("int"))
 
 
-def review_columns(e: Column) -> list[Column]:
-    """Review columns of one array element (all NULL unless the element is an object)."""
-    obj = F.when(J.is_object(e), e)
-    details = J.member(obj, "author_details")
-    details_obj = F.when(J.is_object(details), details)
-    author_details = F.when(details_obj.isNotNull(), F.struct(
-        J.as_string(J.member(details_obj, "name")).alias("name"),
-        J.as_string(J.member(details_obj, "username")).alias("username"),
-        J.as_string(J.member(details_obj, "avatar_path")).alias("avatar_path"),
-        J.as_double(J.member(details_obj, "rating")).alias("rating")))
-    return [
-        J.as_string(J.member(obj, "author")).alias("author"),
-        author_details.alias("author_details"),
-        J.as_string(J.member(obj, "content")).alias("content"),
-        J.as_string(J.member(obj, "created_at")).alias("created_at"),
-        J.as_string(J.member(obj, "id")).alias("id"),
-        J.as_string(J.member(obj, "updated_at")).alias("updated_at"),
-        J.as_string(J.member(obj, "url")).alias("url"),
-    ]
+REVIEW_STRINGS = ["author", "content", "created_at", "id", "updated_at", "url"]
+DETAIL_STRINGS = ["name", "username", "avatar_path"]
+
+
+def parse_review_values(df: DataFrame, source: str, keep: list[str]) -> DataFrame:
+    """Review columns from VARIANT column ``source`` (all NULL unless it is an object)."""
+    staged = J.with_members(df, source, REVIEW_STRINGS + ["author_details"], keep=keep)
+    reviews = staged.select(*keep, *[J.typed(f"_m_{n}", "string").alias(n) for n in REVIEW_STRINGS],
+                            "_m_author_details")
+    details = J.with_members(reviews, "_m_author_details", DETAIL_STRINGS + ["rating"], prefix="_d_",
+                             keep=keep + REVIEW_STRINGS)
+    author_details = F.when(F.col("_d_is_object"), F.struct(
+        *[J.typed(f"_d_{n}", "string").alias(n) for n in DETAIL_STRINGS],
+        J.typed("_d_rating", "double").alias("rating")))
+    return details.select(*keep, "author", author_details.alias("author_details"),
+                          *[c for c in REVIEW_STRINGS if c != "author"])
 
 
 def parse_review_messages(messages: DataFrame) -> DataFrame:
     """One row per review element: an array gives one row per element (pos
     from 0), a bare object one row at pos 0; [], NULL and junk give none."""
-    v = J.parse_json_text(F.col("value").cast("string"))
-    elements = F.when(J.is_array(v), J.as_variant_array(v)).when(J.is_object(v), F.array(v))
-    exploded = messages.select("ingest_seq", key_movie_id(F.col("key")).alias("movie_id"),
-                               F.posexplode(elements).alias("pos", "e"))
-    return exploded.select("ingest_seq", F.col("pos").cast("int").alias("pos"), "movie_id",
-                           *review_columns(F.col("e")))
+    parsed = messages.select("ingest_seq", key_movie_id(F.col("key")).alias("movie_id"),
+                             J.parse_json_text(F.col("value").cast("string")).alias("_v"))
+    kinds = parsed.select("ingest_seq", "movie_id", "_v", J.json_kind(F.col("_v")).alias("_k"))
+    elements = (F.when(F.col("_k").startswith("ARRAY"), J.as_variant_array(F.col("_v")))
+                .when(F.col("_k").startswith("OBJECT"), F.array(F.col("_v"))))
+    exploded = kinds.select("ingest_seq", "movie_id", F.posexplode(elements).alias("pos", "_e"))
+    exploded = exploded.select("ingest_seq", F.col("pos").cast("int").alias("pos"), "movie_id", "_e")
+    return parse_review_values(exploded, "_e", ["ingest_seq", "pos", "movie_id"])
 
 
 def stream_review_rows(messages: DataFrame) -> DataFrame:

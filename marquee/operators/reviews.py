@@ -17,7 +17,8 @@ REVIEW_COLUMNS = ["movie_id", "author", "username", "rating", "content", "create
 
 
 def latest_reviews(review_rows: DataFrame) -> DataFrame:
-    """One current row per review id, times parsed as UTC, with ``versions``."""
+    """One current row per review id, times parsed as UTC, with ``versions``
+    (the id's rows among the deduplicated review rows)."""
     rows = review_rows.where(F.col("id").isNotNull()).select(
         "id", "movie_id", "author", F.col("author_details.username").alias("username"),
         F.col("author_details.rating").alias("rating"), "content",

@@ -29,7 +29,8 @@ def review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.latest_movies(movie_rows(spark, data_dir))
+    """The catalogue, merged straight from parsed messages (copies are harmless to the merge)."""
+    return cat.latest_movies(msg.parse_movie_messages(movie_messages(spark, data_dir)))
 
 
 def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
