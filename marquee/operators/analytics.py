@@ -57,9 +57,15 @@ def top_voted(catalogue: DataFrame, k: int = 10) -> DataFrame:
 
 
 def normalize_popularity(catalogue: DataFrame) -> DataFrame:
-    """Min-max rescaled popularity; the bounds are scalar subqueries over the catalogue."""
-    lo = catalogue.select(F.min("popularity").cast("double")).scalar()
-    hi = catalogue.select(F.max("popularity").cast("double")).scalar()
+    """Min-max rescaled popularity.
+
+    Both bounds come from one scalar subquery (a one-row aggregate that Spark
+    evaluates once and inlines), so no join or single-partition window is
+    needed to attach them to every film.
+    """
+    bounds = catalogue.select(F.struct(F.min("popularity").cast("double").alias("lo"),
+                                       F.max("popularity").cast("double").alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     p = F.col("popularity").cast("double")
     norm = F.when(p.isNull(), F.lit(None)).when(hi == lo, F.lit(0.0)).otherwise((p - lo) / (hi - lo))
     return catalogue.select("id", "popularity", norm.cast("double").alias("norm_popularity"))

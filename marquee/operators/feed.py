@@ -20,6 +20,8 @@ from ..functions.genres import genre_positions
 MOVIE_TEXT = ["movieId", "title", "release_date", "video_release_date", "IMDb_URL"]
 REVIEW_TEXT = ["userId", "movieId", "rating", "timestamp"]
 USER_TEXT = ["userId", "age", "gender", "occupation", "zipcode"]
+ENVELOPE_SCHEMA = ", ".join(f"{part} STRUCT<{', '.join(f'{n}: STRING' for n in names)}>"
+                            for part, names in (("movie", MOVIE_TEXT), ("review", REVIEW_TEXT), ("user", USER_TEXT)))
 
 
 def _text_struct(prefix: str, names: list[str]):

@@ -342,7 +342,7 @@ def build_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     envelopes = fd.build_feed(*I.rating_tables(spark, data_dir))
     path = work_dir(spark, "feed")
     fd.feed_json_lines(envelopes).write.mode("overwrite").text(path)
-    return envelopes
+    return spark.read.schema(fd.ENVELOPE_SCHEMA).json(path)
 
 
 def store_users(spark: SparkSession, data_dir: str) -> DataFrame:
