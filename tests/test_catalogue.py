@@ -9,7 +9,7 @@ import pytest
 from marquee.plans import batch
 from marquee.sources.tables import table_path
 
-from . import reference as ref
+from . import bruteforce as ref
 from .helpers import norm, rows_of, rows_of_pandas
 
 

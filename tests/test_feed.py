@@ -12,7 +12,7 @@ from marquee.operators import feed as fd
 from marquee.plans import batch
 from marquee.sources.tables import table_path
 
-from . import reference as ref
+from . import bruteforce as ref
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -40,7 +40,7 @@ def _gate(line):
         return "bad_date", None
 
 
-def test_publish_and_rejects_match_reference(spark, folder):
+def test_publish_and_rejects_match_bruteforce(spark, folder):
     lines = pq.read_table(table_path(folder, "feed_lines")).to_pandas().drop_duplicates("line_no")
     expected_rejects, expected_msgs = {}, {}
     for no, line in zip(lines["line_no"], lines["line"]):
@@ -96,7 +96,7 @@ def test_date_gate_golden(spark):
     assert c[1]["review_value"] == "[]" and c[2]["review_value"] is None
 
 
-def test_publish_rating_feed_reference(spark, folder):
+def test_publish_rating_feed_bruteforce(spark, folder):
     r = pq.read_table(table_path(folder, "ratings")).to_pandas()
     m = pq.read_table(table_path(folder, "rated_movies")).to_pandas()
     u = set(pq.read_table(table_path(folder, "raters")).to_pandas()["userId"])

@@ -7,7 +7,7 @@ import pytest
 from marquee.operators import messages as msg
 from marquee.sources.tables import read_table, table_path
 
-from . import reference as ref
+from . import bruteforce as ref
 from .helpers import norm, rows_of, rows_of_pandas
 
 MOVIE_COLS = ["ingest_seq", "adult", "backdrop_path", "genre_ids", "id", "original_language", "original_title",
@@ -20,7 +20,7 @@ def folder(request, sf001, odd_dir):
     return sf001 if request.param == "sf" else odd_dir
 
 
-def test_stream_movies_matches_reference(spark, folder):
+def test_stream_movies_matches_bruteforce(spark, folder):
     got = msg.stream_movie_rows(read_table(spark, folder, "movie_messages"))
     expected = ref.stream_movies(pq.read_table(table_path(folder, "movie_messages")).to_pandas())
     assert rows_of(got, MOVIE_COLS) == rows_of_pandas(expected, MOVIE_COLS)
@@ -33,7 +33,7 @@ def test_movie_quarantine_is_exactly_the_null_id_rows(spark, folder):
     assert quarantined == null_ids
 
 
-def test_stream_reviews_matches_reference(spark, folder):
+def test_stream_reviews_matches_bruteforce(spark, folder):
     got = msg.stream_review_rows(read_table(spark, folder, "review_messages"))
     expected = pd.DataFrame(ref.review_rows(pq.read_table(table_path(folder, "review_messages")).to_pandas()))
     cols = ["ingest_seq", "pos", "movie_id", "author", "author_details", "content", "created_at", "id",
