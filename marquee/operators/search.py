@@ -69,3 +69,20 @@ def title_collisions(catalogue: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("id")).alias("ids"))
             .select("norm_title", "ids", F.size("ids").cast("bigint").alias("n"))
             .where(F.col("n") >= 2))
+
+
+def search_field(df: DataFrame, field: str, query: str, mode: str = "keyword") -> DataFrame:
+    """``field:value`` search over any table.
+
+    ``keyword`` fields match the whole value exactly (case kept); ``text``
+    fields match when they share at least one lower-cased token with the
+    query.  Results are unranked.
+    """
+    if mode == "keyword":
+        return df.where(F.col(field) == F.lit(query))
+    if mode == "text":
+        from ..functions.text import query_tokens
+
+        q = F.array(*[F.lit(t) for t in query_tokens(query)]).cast("array<string>")
+        return df.where(F.size(F.array_intersect(tokens(F.col(field)), q)) > 0)
+    raise ValueError(f"unknown search mode: {mode}")

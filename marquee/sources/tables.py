@@ -51,3 +51,9 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, dict[str, str]
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return hpath.getParent().toString(), {"pathGlobFilter": hpath.getName()}
     return path, {}
+
+
+def scan_table(spark: SparkSession, path: str, fields: list[str] | None = None) -> DataFrame:
+    """Stored documents, optionally only some fields (pruned at the Parquet scan)."""
+    df = spark.read.parquet(path)
+    return df.select(*fields) if fields else df
