@@ -15,74 +15,92 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .staging import SPACE, small_side, staged, words
+from .staging import SPACE, by_document, small_side, staged, text_hash, words
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 
-# Character classes by name; what is in none of them is in the class "other".
+# Character classes by name, in the order in which they are taken out of a text; the rest is one more class.
 CHAR_CLASSES = {
     "lower": r"\p{Ll}",
+    "space": SPACE,
     "upper": r"\p{Lu}",
-    "digit": r"\p{Nd}",
     "sentence": r".,;:!?'\"()\-",
-    "space": SPACE,
+    "digit": r"\p{Nd}",
 }
 
 
-def _count(text: Column, char_class: str) -> Column:
-    """Code points of ``text`` in a regular-expression class."""
-    return F.length(F.regexp_replace(text, f"[^{char_class}]+", ""))
-
-
 def _repeated_word_count(word_list: Column) -> Column:
     """Words that lie in a three-word window which occurs at least twice."""
-    windows = F.when(F.size(word_list) >= 3, F.transform(
-        F.sequence(F.lit(0), F.size(word_list) - 3),
-        lambda i: F.struct(F.concat_ws(" ", F.get(word_list, i), F.get(word_list, i + 1), F.get(word_list, i + 2)).alias("w"),
-                           i.alias("at"))))
+    starts_of_windows = F.sequence(F.lit(0), F.size(word_list) - 3)
+    hashes = F.transform(starts_of_windows, lambda i: F.xxhash64(
+        F.get(word_list, i), F.get(word_list, i + 1), F.get(word_list, i + 2)))
+    may_repeat = F.transform(F.array(hashes), lambda h: F.size(F.array_distinct(h)) < F.size(h))[0]
+    windows = F.transform(starts_of_windows, lambda i: F.struct(F.concat_ws(
+        " ", F.get(word_list, i), F.get(word_list, i + 1), F.get(word_list, i + 2)).alias("w"), i.alias("at")))
 
     def repeated_starts(ordered: Column) -> Column:
-        same = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), lambda a, b: a["w"] == b["w"])
-        return F.array_sort(F.filter(F.zip_with(
-            ordered, F.zip_with(same, F.concat(F.array(F.lit(False)), same), lambda a, b: F.coalesce(a, F.lit(False)) | F.coalesce(b, F.lit(False))),
-            lambda a, hit: F.when(hit, a["at"])), lambda at: at.isNotNull()))
+        same = F.zip_with(F.slice(ordered, 1, F.size(ordered) - 1), F.slice(ordered, 2, F.size(ordered)),
+                          lambda a, b: a["w"] == b["w"])
+        either = F.transform(F.array(same), lambda s: F.zip_with(
+            F.concat(s, F.array(F.lit(False))), F.concat(F.array(F.lit(False)), s), lambda a, b: a | b))[0]
+        hits = F.filter(F.zip_with(ordered, either, lambda a, hit: F.when(hit, a["at"])), lambda at: at.isNotNull())
+        return F.sort_array(hits)
 
     def covered(starts: Column) -> Column:
         state = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
         return F.aggregate(starts, state, lambda acc, at: F.struct(
             (acc["n"] + at + 3 - F.greatest(acc["end"], at)).alias("n"), (at + 3).alias("end")), lambda acc: acc["n"])
 
-    # The one-element arrays bind a value once, so that no lambda computes it again for each element.
-    starts = F.transform(F.array(F.sort_array(windows)), repeated_starts)[0]
-    return F.coalesce(F.transform(F.array(starts), covered)[0], F.lit(0)).cast("long")
+    # A one-element array binds a value once, so that no lambda computes it again for each element.
+    exact = F.transform(F.transform(F.array(F.sort_array(windows)), repeated_starts), covered)[0]
+    return F.when(F.size(word_list) < 4, 0).when(may_repeat, exact).otherwise(0).cast("long")
 
 
-def shape_counts(documents: DataFrame) -> DataFrame:
-    """``(doc_id, lang, text, word_list, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)``."""
-    text = F.coalesce("text", F.lit(""))
-    docs = documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), text.alias("text"),
-                            words(F.col("text")).alias("word_list"))
+def common_words(documents: DataFrame, n_common: int = 12) -> DataFrame:
+    """``(lang, common)``: the commonest words of each language over all documents, as they are written."""
+    counts = documents.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(words(F.col("text"))).alias("word")
+                              ).groupBy("lang", "word").count()
+    by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    top = counts.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= n_common)
+    return top.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common"))
+
+
+def measure(documents: DataFrame, common: DataFrame) -> DataFrame:
+    """Shape counts and both histograms, as counts, for every document row."""
+    docs = documents.select("doc_id", text_hash().alias("text_hash"), F.coalesce("lang", F.lit("")).alias("lang"),
+                            F.coalesce("text", F.lit("")).alias("text"))
+    # Each class is counted by what its removal leaves, so only the first pass sees the whole text.
+    left, sizes = docs.withColumn("rest0", F.col("text")), []
+    for i, char_class in enumerate(CHAR_CLASSES.values()):
+        left = left.withColumn(f"rest{i + 1}", F.regexp_replace(f"rest{i}", f"[{char_class}]+", ""))
+        sizes.append(F.length(f"rest{i}") - F.length(f"rest{i + 1}"))
+    rest = F.col(f"rest{len(CHAR_CLASSES)}")
+    counted = left.select(
+        "doc_id", "text_hash", "lang", "text", F.array(*sizes, F.length(rest)).alias("classes"),
+        (F.length(rest) - F.length(F.regexp_replace(rest, f"[{SYMBOLS}]+", ""))).cast("long").alias("n_symbols"),
+        words(F.col("text")).alias("word_list"))
+    listed = counted.join(common, "lang", "left").withColumn("common", F.coalesce("common", F.array().cast("array<string>")))
     lines = F.filter(F.split("text", "\n"), lambda line: F.rlike(line, F.lit(f"[^{SPACE}]")))
-    distinct = F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0]
-    repeated = F.transform(F.array("word_list"), _repeated_word_count)[0]
-    return docs.select(
-        "doc_id", "lang", "text", "word_list", F.size("word_list").cast("long").alias("n_words"),
-        F.length(F.regexp_replace("text", f"[{SPACE}]+", "")).cast("long").alias("word_chars"),
-        _count(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
-        distinct.cast("long").alias("n_dup_lines"), repeated.alias("n_repeat_words"))
+    repeated_lines = F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0]
+    space = list(CHAR_CLASSES).index("space")
+    return listed.select(
+        "doc_id", "text_hash", "lang", F.size("word_list").cast("long").alias("n_words"),
+        (F.length("text") - F.col("classes")[space]).cast("long").alias("word_chars"), "n_symbols",
+        repeated_lines.cast("long").alias("n_dup_lines"),
+        _repeated_word_count(F.col("word_list")).alias("n_repeat_words"), F.length("text").alias("chars"), "classes",
+        F.transform("common", lambda w: F.size("word_list") - F.size(F.array_remove("word_list", w))).alias("common_counts"))
 
 
-def _class_counts(text: Column) -> Column:
-    known = F.array(*[_count(text, c) for c in CHAR_CLASSES.values()])
-    return F.transform(F.array(known), lambda k: F.concat(k, F.array(
-        F.length(text) - F.aggregate(k, F.lit(0), lambda a, b: a + b))))[0]
+def _shares(counts: Column, total: Column) -> Column:
+    return F.transform(counts, lambda c: c / F.greatest(total, F.lit(1)))
 
 
-def _shares(counts: Column) -> Column:
-    total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
-    return F.transform(F.array(total), lambda t: F.transform(counts, lambda c: c / F.greatest(t, F.lit(1.0))))[0]
+def _with_rest(shares: Column) -> Column:
+    """Add the share of everything that is not listed."""
+    return F.transform(F.array(shares), lambda s: F.concat(s, F.array(
+        F.greatest(1 - F.aggregate(s, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))))[0]
 
 
 def js_distance(p: Column, q: Column) -> Column:
@@ -94,46 +112,37 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
-def language_references(documents: DataFrame, n_common: int = 24) -> DataFrame:
-    """Per language over all documents: class shares, its commonest words, and their shares among all words."""
-    docs = documents.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    sums = docs.select("lang", _class_counts(F.col("text")).alias("c")).groupBy("lang").agg(
-        F.array(*[F.sum(F.col("c")[i]).cast("double") for i in range(len(CHAR_CLASSES) + 1)]).alias("classes"))
-    counts = docs.select("lang", F.explode(words(F.lower("text"))).alias("word")).groupBy("lang", "word").count()
-    by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    top = counts.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= n_common)
-    common = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top")).join(
-        counts.groupBy("lang").agg(F.sum("count").alias("n")), "lang")
-    share = F.transform("top", lambda t: t["count"] / F.col("n"))
-    listed = common.select(F.col("lang").alias("ref_lang"), F.transform("top", lambda t: t["word"]).alias("common"),
-                           F.transform(F.array(share), lambda s: F.concat(s, F.array(
-                               1 - F.aggregate(s, F.lit(0.0), lambda a, b: a + b))))[0].alias("common_shares"))
-    return sums.select("lang", _shares(F.col("classes")).alias("class_shares")).join(
-        listed, F.col("lang") == F.col("ref_lang"), "left").drop("ref_lang")
-
+def language_references(measured: DataFrame) -> DataFrame:
+    """``(lang, class_shares, common_shares)``: the histograms of all documents of a language together."""
+    def summed(name: str) -> DataFrame:
+        each = measured.select("lang", F.posexplode(name).alias("at", "n")).groupBy("lang", "at").agg(F.sum("n").alias("n"))
+        return each.groupBy("lang").agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "n"))), lambda x: x["n"]).alias(name))
 
-def _common_counts(word_list: Column, common: Column) -> Column:
-    """How often each common word occurs, then the number of all other words."""
-    hits = F.filter(F.transform(word_list, F.lower), lambda w: F.array_contains(common, w))
-    each = F.transform(F.array(hits), lambda h: F.transform(common, lambda w: F.size(h) - F.size(F.array_remove(h, w))))[0]
-    return F.transform(F.array(each), lambda e: F.concat(e, F.array(
-        F.size(word_list) - F.aggregate(e, F.lit(0), lambda a, b: a + b))))[0]
+    totals = measured.groupBy("lang").agg(F.sum("chars").alias("chars"), F.sum("n_words").alias("n_words"))
+    sums = totals.join(summed("classes"), "lang", "left").join(summed("common_counts"), "lang", "left")
+    return sums.select("lang", _shares(F.col("classes"), F.col("chars")).alias("class_shares"),
+                       _with_rest(_shares(F.col("common_counts"), F.col("n_words"))).alias("common_shares"))
 
 
 def judge_quality(documents: DataFrame, max_class_distance: float = 0.25, min_class_chars: int = 200,
                   max_word_distance: float = 0.45, min_word_count: int = 50) -> DataFrame:
     """Shape counts, distances and the verdict ``kept`` for every document row."""
-    references = small_side(staged(language_references(documents), "language-references"))
-    shaped = shape_counts(documents).join(references, "lang", "left")
-    judged = shaped.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        F.length("text").alias("chars"),
-        js_distance(_shares(_class_counts(F.col("text"))), F.col("class_shares")).alias("class_distance"),
-        js_distance(_shares(_common_counts(F.col("word_list"), F.coalesce("common", F.array().cast("array<string>")))),
+    common = small_side(staged(common_words(documents), "common-words"))
+    measured = staged(measure(documents, common), "document-measures")
+    references = small_side(staged(language_references(measured), "language-references"))
+    judged = measured.join(references, "lang", "left").select(
+        *measured.columns,
+        js_distance(_shares(F.col("classes"), F.col("chars")), F.col("class_shares")).alias("class_distance"),
+        js_distance(_with_rest(_shares(F.col("common_counts"), F.col("n_words"))),
                     F.coalesce("common_shares", F.array(F.lit(1.0)))).alias("word_distance"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     strange = (((F.col("chars") >= min_class_chars) & (F.col("class_distance") > max_class_distance))
                | ((F.col("n_words") >= min_word_count) & (F.col("word_distance") > max_word_distance)))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base_failed.alias("base_failed"), (~base_failed & ~strange).alias("kept"),
-                         "class_distance", "word_distance")
+                         "class_distance", "word_distance", "text_hash")
+
+
+def keep_good(documents: DataFrame) -> DataFrame:
+    """The documents that the rules keep, with all their columns."""
+    return by_document(documents, judge_quality(documents).where("not kept"), "left_anti")

@@ -118,3 +118,16 @@ def mask_secrets(text: Column, findings: Column, mask: str = "[secret]") -> Colu
 
     masked = F.aggregate(findings, start, step, lambda acc: F.concat(acc["out"], F.substr(text, acc["at"] + 1)))
     return F.when(F.size(findings) > 0, masked).otherwise(text)
+
+
+def masked(documents: DataFrame, ledger_path: str | None = None) -> DataFrame:
+    """All documents with every secret masked; ``n_chars`` follows the text if there is such a column."""
+    found = findings_by_document(documents, ledger_path).where(F.size("findings") > 0).select(
+        F.col("doc_id").alias("found id"), F.col("blob").alias("found blob"), F.col("findings").alias("found findings")).distinct()
+    match = documents["doc_id"].eqNullSafe(F.col("found id")) & (
+        F.sha2(F.coalesce(documents["text"], F.lit("")), 256) == F.col("found blob"))
+    out = documents.join(found.hint("shuffle_hash"), match, "left").withColumn(
+        "text", F.when(F.col("found blob").isNull(), F.col("text")).otherwise(mask_secrets(F.col("text"), F.col("found findings"))))
+    if "n_chars" in documents.columns:
+        out = out.withColumn("n_chars", F.when(F.col("found blob").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
+    return out.select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -33,3 +33,18 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
 def words(text: Column) -> Column:
     """The words of a text in order; none for a null or blank text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SPACE}]+"), "")
+
+
+def text_hash() -> Column:
+    """With ``doc_id``, tells apart rows that share an id but not a text."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def by_document(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Join ``documents`` with ``keys`` on ``doc_id`` and ``text_hash`` without sorting the texts.
+
+    ``how`` is ``left_semi`` or ``left_anti``; the columns of ``documents`` are kept as they are.
+    """
+    keyed = keys.select(F.col("doc_id").alias("key id"), F.col("text_hash").alias("key hash"))
+    return documents.join(keyed.hint("shuffle_hash"), documents["doc_id"].eqNullSafe(F.col("key id"))
+                          & (F.xxhash64(F.coalesce(documents["text"], F.lit(""))) == F.col("key hash")), how)
