@@ -4,9 +4,9 @@ Documents link when their five-word shingle sets have a similarity of at least
 0.8, that is a distance of at most 0.2.
 
 1. Equal sets collapse to the document with the smallest id.
-2. A linked pair shares a shingle among the first fifth of both sets in any
-   common order.  Documents that share none have no partner and leave: first by
-   hash order over all documents, then by rarity among those that stay.
+2. A partner lacks at most a fifth of a document's shingles.  Over a fixed sample
+   of all hashes, a document with more shingles that nobody shares has no partner
+   and leaves; so does one whose rarest shingles in full show it.
 3. Each shared shingle names a pivot, the most typical document that holds it.
    The documents that hold it form the region of the pivot, and every linked
    pair lies in a region together.
@@ -26,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ from .staging import by_document, staged, text_hash
 # Linked when PERCENT * union <= 100 * intersection.
 PERCENT = 80
 WINDOW = 1 - PERCENT / 100
+# The part of all hashes, from the least, over which every document is tested for shared shingles.
+SAMPLED = 0.35
 # Documents of one region that a task compares at once.
 OUTER_BLOCK, MEMBER_BLOCK = 256, 2048
 
@@ -45,14 +48,9 @@ def _texts(documents: DataFrame) -> DataFrame:
                             F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
 
-def _needed(size: int) -> int:
-    """The least overlap that a partner of a set of this size has with it."""
-    return -(-size * PERCENT // 100)
-
-
 def summarize_sets(documents: DataFrame) -> DataFrame:
-    """``(doc_id, text_hash, n_shingles, digest, prefix)``; prefix holds the first fifth of the hashes."""
-    import xxhash
+    """``(doc_id, text_hash, n_shingles, digest, sample)``; sample holds the shingles in the sampled part of all hashes."""
+    limit = int(2 ** 64 * SAMPLED) - 2 ** 63
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,11 +58,11 @@ def summarize_sets(documents: DataFrame) -> DataFrame:
             yield pa.record_batch([
                 batch.column("doc_id"), batch.column("text_hash"), pa.array(map(len, sets), pa.int64()),
                 pa.array((xxhash.xxh3_128_digest(s.tobytes()) for s in sets), pa.binary()),
-                pa.array([s[:len(s) - _needed(len(s)) + 1] for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "text_hash", "n_shingles", "digest", "prefix"])
+                pa.array([s[:np.searchsorted(s, limit)] for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "n_shingles", "digest", "sample"])
 
     return _texts(documents).mapInArrow(
-        summarize, "doc_id long, text_hash long, n_shingles long, digest binary, prefix array<long>")
+        summarize, "doc_id long, text_hash long, n_shingles long, digest binary, sample array<long>")
 
 
 def _full_sets(documents: DataFrame) -> DataFrame:
@@ -81,6 +79,19 @@ def _sharing(keys: DataFrame) -> DataFrame:
     return keys.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
 
 
+def possible_partners(summary: DataFrame) -> DataFrame:
+    """``(doc_id, text_hash)`` of the documents that share enough sampled shingles to have a partner."""
+    sized = summary.select("doc_id", "text_hash", "n_shingles", F.size("sample").alias("sampled"), "sample")
+    lacking = F.col("sampled") - (F.col("n_shingles") - F.ceil(F.col("n_shingles") * PERCENT / 100))
+    sized = sized.withColumn("needed", lacking)
+    keys = sized.where("needed > 0").select("doc_id", "n_shingles", "needed", F.explode("sample").alias("shingle"))
+    everyone = summary.select(F.explode("sample").alias("shingle"))
+    shared = keys.join(_sharing(everyone), "shingle", "left_semi").groupBy("doc_id", "n_shingles", "needed").count()
+    enough = shared.where("count >= needed").select("doc_id", "n_shingles")
+    return sized.join(enough, ["doc_id", "n_shingles"], "left_semi").unionByName(sized.where("needed <= 0")).select(
+        "doc_id", "text_hash")
+
+
 def rare_prefixes(sets: DataFrame) -> DataFrame:
     """``(doc_id, typical, shingle)``: the shared shingles in the rarest fifth of each set.
 
@@ -166,10 +177,8 @@ def group_documents(documents: DataFrame) -> DataFrame:
     filled = summary.where("n_shingles > 0")
     groups = staged(filled.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select(
         "digest", "first.doc_id", "first.text_hash"), "equal-sets")
-    keys = filled.join(groups.drop("digest").hint("shuffle_hash"), ["doc_id", "text_hash"], "left_semi").dropDuplicates(
-        ["doc_id", "text_hash"]).select("doc_id", "text_hash", F.explode("prefix").alias("shingle"))
-    candidates = keys.join(_sharing(keys), "shingle", "left_semi").select("doc_id", "text_hash").distinct()
-    sets = staged(_full_sets(by_document(documents, candidates, "left_semi")).dropDuplicates(["doc_id"]), "candidate-sets")
+    single = filled.join(groups.drop("digest").hint("shuffle_hash"), ["doc_id", "text_hash"], "left_semi")
+    sets = staged(_full_sets(by_document(documents, possible_partners(single), "left_semi")), "candidate-sets")
     links = linked_documents(sets)
     named = groups.select("digest", F.col("doc_id").alias("node")).join(links, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component"))
