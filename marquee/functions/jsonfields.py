@@ -16,9 +16,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_END_MARK = "end of message body"
+
+
 def parse_json_text(text: Column) -> Column:
-    """VARIANT for valid JSON text, SQL NULL for null or invalid text."""
-    return F.call_function("try_parse_json", text)
+    """VARIANT for text that is one JSON value, SQL NULL for null or invalid text.
+
+    The parser stops after the first complete value, so the text is wrapped in an
+    array with an end mark: anything after the value then breaks the array.
+    """
+    wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    end = F.call_function("try_variant_get", wrapped, F.lit("$[1]"), F.lit("string"))
+    return F.when(end == _END_MARK, F.call_function("variant_get", wrapped, F.lit("$[0]")))
 
 
 def member(v: Column, name: str) -> Column:

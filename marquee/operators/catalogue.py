@@ -3,8 +3,7 @@
 Movies are re-sent over time with new popularity, votes or overview.  The
 current version of an id is its delivery with the greatest
 ``(msg_time, ingest_seq)``, so a late delivery never replaces a newer one.
-The merge is a single hash aggregation with partial (map-side) aggregation,
-which keeps a hot id that is re-sent everywhere from landing whole on one
+The merge is aggregated partially before the shuffle, which keeps a hot id that is re-sent everywhere from landing whole on one
 task.
 """
 
@@ -14,29 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import CATALOGUE_COLUMNS
+from .messages import enrich_movies
 
 
 def latest_movies(movie_rows: DataFrame) -> DataFrame:
     """Merge parsed movie rows into the catalogue.
 
     Replayed copies of a delivery may still be present: they are identical,
-    so they cannot change the chosen version or the arrival.  The version
-    merge is partially aggregated, so each input partition ships one row per
-    movie instead of every delivery; deliveries are counted as distinct
-    ``ingest_seq`` over a two-column projection, and the two aggregates,
-    both hash-partitioned on ``id``, are joined without another shuffle of
-    the message bodies.
+    so they cannot change the chosen version or the arrival.  Each column is
+    merged by itself, so a job that reads a few columns parses, aggregates and
+    shuffles only those.  The description is put together after the merge.
     """
     order = F.struct("msg_time", "ingest_seq")
-    rows = movie_rows.where(F.col("id").isNotNull())
-    versions = (rows.groupBy("id")
-                .agg(F.max_by(F.struct(*[c for c in CATALOGUE_COLUMNS if c != "id"]), order).alias("cur"),
-                     F.min(order).alias("first")))
-    counts = rows.select("id", "ingest_seq").groupBy("id").agg(F.count_distinct("ingest_seq").alias("deliveries"))
-    merged = versions.join(counts, "id")
-    return merged.select("id", *[F.col(f"cur.{c}").alias(c) for c in CATALOGUE_COLUMNS if c != "id"],
-                         F.col("first.msg_time").alias("first_seen"),
-                         F.col("first.ingest_seq").alias("first_seq"), "deliveries")
+    derived = ["description", "normalized_vote_average"]
+    values = [c for c in CATALOGUE_COLUMNS if c not in ("id", *derived)]
+    merged = (movie_rows.where(F.col("id").isNotNull()).groupBy("id")
+              .agg(*[F.max_by(c, order).alias(c) for c in values], F.min(order).alias("first"),
+                   F.count_distinct("ingest_seq").alias("deliveries")))
+    return enrich_movies(merged).select(*CATALOGUE_COLUMNS, F.col("first.msg_time").alias("first_seen"),
+                                        F.col("first.ingest_seq").alias("first_seq"), "deliveries")
 
 
 def merge_catalogue_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:

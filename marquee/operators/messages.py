@@ -21,7 +21,7 @@ _MOVIE_READERS = {
     "array<int>": J.as_int_array,
 }
 
-INT32_TEXT = r"^-?[0-9]+$"
+INT32_TEXT = r"^-?[0-9]+\z"
 
 
 def parse_movie_values(df: DataFrame, source: str, keep: list[str]) -> DataFrame:
@@ -69,9 +69,8 @@ def movie_quarantine(messages: DataFrame) -> DataFrame:
               .when(v.isNull(), "bad_json")
               .when(~J.is_object(v), "not_object")
               .when(J.as_int(id_member).isNull(), "bad_id"))
-    return (messages.dropDuplicates(["ingest_seq"])
-            .select("ingest_seq", reason.alias("reason"), text.alias("value"))
-            .where(F.col("reason").isNotNull()))
+    return (messages.select("ingest_seq", reason.alias("reason"), text.alias("value"))
+            .where(F.col("reason").isNotNull()).dropDuplicates(["ingest_seq"]))
 
 
 def key_movie_id(key: Column) -> Column:
@@ -124,7 +123,6 @@ def review_quarantine(messages: DataFrame) -> DataFrame:
               .when(v.isNull(), "bad_json")
               .when(~(J.is_array(v) | J.is_object(v)), "bad_shape")
               .when(key_movie_id(F.col("key")).isNull(), "bad_key"))
-    return (messages.dropDuplicates(["ingest_seq"])
-            .select("ingest_seq", reason.alias("reason"), F.col("key").cast("string").alias("key"),
-                    text.alias("value"))
-            .where(F.col("reason").isNotNull()))
+    return (messages.select("ingest_seq", reason.alias("reason"), F.col("key").cast("string").alias("key"),
+                            text.alias("value"))
+            .where(F.col("reason").isNotNull()).dropDuplicates(["ingest_seq"]))

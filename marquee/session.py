@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
+    # A member that is given twice in a JSON object has its last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

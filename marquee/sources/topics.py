@@ -22,12 +22,10 @@ class TopicSource:
     """Where a topic is read from.
 
     ``path`` is a Parquet folder or file of messages.  With ``kafka_servers``
-    the topic ``name`` is read from Kafka instead, and ``ingest_seq`` is the
-    Kafka offset (one partition) or must be supplied upstream.
-    ``max_files_per_trigger`` bounds a micro-batch for stored folders.  A
-    folder written by ``write_topic_segments`` holds one file per offset
-    segment of at most ``segment_size`` messages, which turns a message bound
-    into a file bound.
+    the topic ``name`` is read from Kafka instead.  ``max_files_per_trigger``
+    bounds a micro-batch for stored folders.  ``segment_size`` says that no file
+    of the folder holds more messages than that, copies included, which turns a
+    message bound into a file bound.
     """
 
     path: str | None = None
@@ -38,9 +36,19 @@ class TopicSource:
     options: dict[str, str] = field(default_factory=dict)
 
 
-def _kafka_rows(df: DataFrame) -> DataFrame:
+def delivery_number(partition: F.Column, offset: F.Column) -> F.Column:
+    """One number for each message of a topic, rising by partition and then offset.
+
+    Partitions use the same offsets for different messages, so the partition
+    takes the upper 15 bits of the number and the offset the lower 48.
+    """
+    return F.shiftleft(partition.cast("bigint"), 48).bitwiseOR(offset.cast("bigint"))
+
+
+def broker_rows(df: DataFrame) -> DataFrame:
+    """Rows as a broker delivers them, in the columns of a topic row."""
     return df.select(
-        F.col("offset").alias("ingest_seq"), "topic", "partition", "offset",
+        delivery_number(F.col("partition"), F.col("offset")).alias("ingest_seq"), "topic", "partition", "offset",
         F.col("timestamp").alias("msg_time"), "key", "value")
 
 
@@ -50,7 +58,7 @@ def read_topic_batch(spark: SparkSession, source: TopicSource) -> DataFrame:
         df = (spark.read.format("kafka").option("kafka.bootstrap.servers", source.kafka_servers)
               .option("subscribe", source.name).option("startingOffsets", "earliest")
               .option("endingOffsets", "latest").options(**source.options).load())
-        return _kafka_rows(df)
+        return broker_rows(df)
     return spark.read.schema(schemas.MESSAGES).parquet(source.path)
 
 
@@ -67,15 +75,15 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, limit: int | Non
                   .options(**source.options))
         if limit:
             reader = reader.option("maxOffsetsPerTrigger", str(limit))
-        return _kafka_rows(reader.load())
+        return broker_rows(reader.load())
     from .tables import stream_location
 
     folder, opts = stream_location(spark, source.path)
     reader = spark.readStream.schema(schemas.MESSAGES).options(**opts).options(**source.options)
     max_files = source.max_files_per_trigger
-    if limit and source.segment_size:
-        if source.segment_size > limit:
-            raise ValueError("topic segments are larger than the per-batch message limit")
+    if limit:
+        if not source.segment_size or source.segment_size > limit:
+            raise ValueError("a message limit needs topic files of at most that many messages (segment_size)")
         max_files = max(1, limit // source.segment_size)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
@@ -108,12 +116,3 @@ def write_topic(df: DataFrame, path: str, key: F.Column | str, value: F.Column |
         out.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save()
     else:
         out.withColumn("topic", F.lit(topic)).write.mode(mode).parquet(path)
-
-
-def segment_number(segment_size: int) -> F.Column:
-    """Offset segment of a message: consecutive offsets of one partition, ``segment_size`` at a time.
-
-    Replayed copies repeat the whole delivery, offset included, so they always
-    fall in the same segment as the original.
-    """
-    return F.floor(F.col("offset") / F.lit(segment_size)).cast("bigint")

@@ -5,11 +5,10 @@ transforms as the batch jobs, and writes through a checkpointed sink, so a
 stopped query resumes from its recorded offsets without loss or repeat.
 
 Replayed deliveries (same ``ingest_seq``) are dropped with
-``dropDuplicatesWithinWatermark`` on the producer time: a replay follows its
-original within a few messages, so state is kept only for ``dedupe_horizon``
-of event time instead of for every message ever seen.  Rows older than the
-watermark are late by more than the horizon; choose the horizon above the
-worst producer-time lateness of the topic.
+``dropDuplicatesWithinWatermark`` on the time of arrival, so state is kept only
+for ``horizon`` of running time instead of for every message ever seen.  However
+late a message is by its producer time, it has only just arrived, so it is never
+taken for an expired one.
 
 Sinks:
 
@@ -59,8 +58,9 @@ def state_partitions(spark: SparkSession, n: int | None):
 
 def dedupe_deliveries(messages: DataFrame, horizon: str = DEFAULT_DEDUPE_HORIZON,
                       keys: tuple[str, ...] = ("ingest_seq",)) -> DataFrame:
-    """Drop replayed copies of a delivery, also across micro-batches."""
-    return messages.withWatermark("msg_time", horizon).dropDuplicatesWithinWatermark(list(keys))
+    """Drop copies of a delivery that arrive within ``horizon`` of it, also across micro-batches."""
+    arrived = messages.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
+    return arrived.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived")
 
 
 def movie_stream(spark: SparkSession, source: topics.TopicSource, limit: int | None = None,

@@ -1,5 +1,6 @@
 """Movie and review message parsing against a brute-force json-module reader."""
 
+from pyspark.sql import functions as F
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -88,3 +89,21 @@ def test_review_keys(spark):
     df = spark.createDataFrame(rows, "ingest_seq bigint, key binary, value binary")
     got = {r[0]: r[1] for r in df.select("ingest_seq", msg.key_movie_id(df["key"])).collect()}
     assert got == {0: 15, 1: None, 2: None, 3: None, 4: -3}
+
+
+def test_a_body_is_exactly_one_json_value(spark):
+    """Deliberately broken bodies, made up for the test."""
+    from marquee.functions import jsonfields as J
+
+    cases = {'{"a":1}': True, ' [1, 2] ': True, "null": True, '{"a":1,"a":2}': True, '{"a":1} x': False, "1,2": False,
+             "1],[2": False, "": False, "NaN": False, '{"a":': False}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    got = {r["t"]: r["ok"] for r in df.select("t", J.parse_json_text(F.col("t")).isNotNull().alias("ok")).collect()}
+    assert got == cases
+
+
+def test_a_key_with_a_line_feed_names_no_movie(spark):
+    from marquee.operators.messages import key_movie_id
+
+    df = spark.createDataFrame([("12",), ("12\n",), ("x",)], "k string")
+    assert [r[0] for r in df.select(key_movie_id(F.col("k").cast("binary"))).collect()] == [12, None, None]

@@ -4,6 +4,7 @@ with a stop and restart in between."""
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +94,40 @@ def test_windowed_rating_counts_equals_batch(spark, sf001):
     exp = r.groupBy(utc_day_of_epoch_seconds(F.col("timestamp")).alias("day")).agg(
         F.count("*").alias("ratings"), F.avg("rating").alias("avg_rating"))
     assert rows_of(streams.windowed_rating_counts(spark, sf001)) == rows_of(exp)
+
+
+@pytest.mark.parametrize("name", ["movie_messages", "review_messages"])
+def test_no_delivery_is_lost_over_many_files_and_a_restart(spark, odd_dir, scratch, name):
+    """Eight files in stored order, then, after a restart, a message ten days older than all others."""
+    messages = read_table(spark, odd_dir, name).toPandas()
+    schema = read_table(spark, odd_dir, name).schema
+    topic = f"{scratch}/topic"
+    source = topics.TopicSource(path=topic, max_files_per_trigger=1)
+    size = -(-len(messages) // 8)
+    for at in range(0, len(messages), size):
+        spark.createDataFrame(messages[at:at + size], schema).coalesce(1).write.mode("append").parquet(topic)
+
+    def drain():
+        stream = P.dedupe_deliveries(topics.read_topic_stream(spark, source))
+        P.append_to_table(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+        return sorted(r[0] for r in spark.read.parquet(f"{scratch}/out").select("ingest_seq").collect())
+
+    expected = sorted(set(messages["ingest_seq"].tolist()))
+    assert drain() == expected
+    late = messages[:1].assign(ingest_seq=max(expected) + 1, msg_time=messages["msg_time"].min() - pd.Timedelta(days=10))
+    spark.createDataFrame(late, schema).write.mode("append").parquet(topic)
+    assert drain() == [*expected, max(expected) + 1]
+
+
+def test_equal_offsets_of_two_partitions_are_different_messages(spark):
+    rows = [("Movies", p, o, b"movie", b"{}") for p in (0, 1, 300) for o in (0, 5, 2 ** 40)]
+    df = spark.createDataFrame(rows + rows[:2], "topic string, partition int, offset bigint, key binary, value binary")
+    got = topics.broker_rows(df.withColumn("timestamp", F.lit("2024-01-01").cast("timestamp"))).dropDuplicates(["ingest_seq"])
+    ordered = [(r["partition"], r["offset"]) for r in got.orderBy("ingest_seq").collect()]
+    assert ordered == sorted({(p, o) for _, p, o, _, _ in rows})
+
+
+def test_a_limit_that_cannot_be_kept_is_refused(spark, odd_dir):
+    source = topics.TopicSource(path=f"{odd_dir}/movie_messages.parquet")
+    with pytest.raises(ValueError, match="segment_size"):
+        topics.read_topic_stream(spark, source, limit=10)
