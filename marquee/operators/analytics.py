@@ -107,3 +107,11 @@ def approx_rating_quantiles(catalogue: DataFrame, accuracy: int = 10000) -> Data
     q = F.percentile_approx("vote_average", [0.5, 0.9], accuracy)
     return (rows.groupBy("genre_id").agg(F.count("*").alias("n"), q.alias("q"))
             .select("genre_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
+def release_calendar(catalogue: DataFrame) -> DataFrame:
+    """Films released per year, quarter and month, each named by its first day."""
+    by_day = catalogue.where(F.col("release_date").isNotNull()).groupBy("release_date").agg(F.count("*").alias("n"))
+    periods = F.explode(F.array(*[F.struct(F.lit(unit).alias("unit"), F.trunc("release_date", unit).alias("period"))
+                                  for unit in ("year", "quarter", "month")]))
+    return by_day.select(periods.alias("p"), "n").groupBy("p.unit", "p.period").agg(F.sum("n").alias("movies"))

@@ -9,7 +9,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import CATALOGUE_COLUMNS
@@ -133,3 +133,16 @@ def pages_to_movies(pages: DataFrame, from_page: int = 1) -> DataFrame:
         *[F.col(f"m.{c}").alias(c) for c in ["adult", "video", "backdrop_path", "poster_path"]])
     return (out.withColumn("description", F.concat(F.col("title"), F.lit(" - "), F.col("overview")))
                .withColumn("normalized_vote_average", F.col("vote_average").cast("double") / F.lit(10.0)))
+
+
+def catalogue_history(movie_rows: DataFrame) -> DataFrame:
+    """Every version of each movie with the interval in which it was current.
+
+    ``movie_rows`` holds each delivery once.  Versions follow each other by producer
+    time, so a late delivery takes its place among them; the last one has no end.
+    """
+    by_time = Window.partitionBy("id").orderBy("msg_time", "ingest_seq")
+    numbered = movie_rows.where(F.col("id").isNotNull()).withColumn("version", F.row_number().over(by_time)).withColumn(
+        "valid_to", F.lead("msg_time").over(by_time))
+    return numbered.select("id", "version", F.col("msg_time").alias("valid_from"), "valid_to", "ingest_seq",
+                           *[c for c in CATALOGUE_COLUMNS if c != "id"])

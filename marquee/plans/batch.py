@@ -14,6 +14,7 @@ from ..functions.text import query_tokens
 from ..operators import analytics as ana
 from ..operators import catalogue as cat
 from ..operators import feed as fd
+from ..operators import health
 from ..operators import learning as ml
 from ..operators import messages as msg
 from ..operators import ratings as rat
@@ -385,3 +386,20 @@ def publish_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     topics.write_topic(stored, f"{base}/reviews_topic", key, F.to_json("reviews"), "Reviews")
     write_table(rejected, f"{base}/reject_counts")
     return stored
+
+
+def release_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films released per year, quarter and month."""
+    return ana.release_calendar(I.catalogue(spark, data_dir))
+
+
+def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every movie version with its interval as a table, and return the table."""
+    path = f"{work_dir(spark, 'catalogue_history')}/history"
+    write_table(cat.catalogue_history(I.movie_rows(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, replayed and late messages in each partition of the movie log."""
+    return health.topic_health(read_table(spark, data_dir, "movie_log"))

@@ -37,6 +37,16 @@ def stream_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/movie")
 
 
+def stream_broker_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the stored movie log, which has the partitions and columns of a broker."""
+    base = work_dir(spark, "stream_broker_movies")
+    source = topics.TopicSource(path=table_path(data_dir, "movie_log"), broker_columns=True)
+    with P.state_partitions(spark, _parallelism(spark)):
+        q = P.stream_broker_movies(spark, source, f"{base}/movie", f"{base}/_checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/movie")
+
+
 def stream_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "stream_reviews")
     with P.state_partitions(spark, _parallelism(spark)):

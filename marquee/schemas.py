@@ -40,6 +40,10 @@ AUTHOR_DETAILS = "STRUCT<name: STRING, username: STRING, avatar_path: STRING, ra
 REVIEW_ROW = (f"ingest_seq BIGINT, pos INT, movie_id INT, author STRING, author_details {AUTHOR_DETAILS}, "
               "content STRING, created_at STRING, id STRING, updated_at STRING, url STRING")
 
+# Messages in the columns that a broker delivers.
+BROKER_MESSAGES = ("topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT, "
+                   "key BINARY, value BINARY")
+
 CATALOGUE_COLUMNS = ["id", "title", "original_title", "original_language", "overview", "genre_ids",
                      "popularity", "vote_average", "vote_count", "release_date", "adult", "video",
                      "backdrop_path", "poster_path", "description", "normalized_vote_average"]

@@ -25,7 +25,8 @@ class TopicSource:
     the topic ``name`` is read from Kafka instead.  ``max_files_per_trigger``
     bounds a micro-batch for stored folders.  ``segment_size`` says that no file
     of the folder holds more messages than that, copies included, which turns a
-    message bound into a file bound.
+    message bound into a file bound.  ``broker_columns`` says that the stored
+    messages have the columns of a broker.
     """
 
     path: str | None = None
@@ -33,6 +34,7 @@ class TopicSource:
     kafka_servers: str | None = None
     max_files_per_trigger: int | None = None
     segment_size: int | None = None
+    broker_columns: bool = False
     options: dict[str, str] = field(default_factory=dict)
 
 
@@ -45,6 +47,11 @@ def delivery_number(partition: F.Column, offset: F.Column) -> F.Column:
     return F.shiftleft(partition.cast("bigint"), 48).bitwiseOR(offset.cast("bigint"))
 
 
+def broker_position(ingest_seq: F.Column) -> tuple[F.Column, F.Column]:
+    """The partition and offset behind a :func:`delivery_number`."""
+    return F.shiftright(ingest_seq, 48).cast("int"), ingest_seq.bitwiseAND(F.lit(2 ** 48 - 1))
+
+
 def broker_rows(df: DataFrame) -> DataFrame:
     """Rows as a broker delivers them, in the columns of a topic row."""
     return df.select(
@@ -79,7 +86,8 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, limit: int | Non
     from .tables import stream_location
 
     folder, opts = stream_location(spark, source.path)
-    reader = spark.readStream.schema(schemas.MESSAGES).options(**opts).options(**source.options)
+    schema = schemas.BROKER_MESSAGES if source.broker_columns else schemas.MESSAGES
+    reader = spark.readStream.schema(schema).options(**opts).options(**source.options)
     max_files = source.max_files_per_trigger
     if limit:
         if not source.segment_size or source.segment_size > limit:
@@ -87,7 +95,8 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, limit: int | Non
         max_files = max(1, limit // source.segment_size)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    stored = reader.parquet(folder)
+    return broker_rows(stored) if source.broker_columns else stored
 
 
 def decode(c) -> F.Column:

@@ -98,6 +98,15 @@ def stream_movies(spark: SparkSession, source: topics.TopicSource, table_path: s
                            available_now, "movies")
 
 
+def stream_broker_movies(spark: SparkSession, source: topics.TopicSource, table_path: str, checkpoint: str,
+                         limit: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Append the movies of a topic with several partitions, each row with its partition and offset."""
+    rows = movie_stream(spark, source, limit)
+    partition, offset = topics.broker_position(F.col("ingest_seq"))
+    placed = rows.select(partition.alias("partition"), offset.alias("offset"), "msg_time", *schemas.CATALOGUE_COLUMNS)
+    return append_to_table(placed, table_path, checkpoint, None, available_now, "broker movies")
+
+
 def throttled_movie_ingest(spark: SparkSession, source: topics.TopicSource, table_path: str, checkpoint: str,
                            limit: int = 1000, available_now: bool = True) -> StreamingQuery:
     """The movie stream with at most ``limit`` messages read per micro-batch.
