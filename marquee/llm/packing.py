@@ -76,11 +76,12 @@ def _dearest_configuration(lengths: np.ndarray, prices: np.ndarray, capacity: in
     return np.array(chosen, int)
 
 
-def solve_configurations(demand: Counter, capacity: int, rounds: int = 60, rate: float = 0.5) -> list[tuple[Pattern, int]]:
+def solve_configurations(demand: Counter, capacity: int, least_rounds: int = 60, rate: float = 2.0) -> list[tuple[Pattern, int]]:
     """Configurations with whole multiplicities that together use no more of any length than there is."""
     lengths = np.array(sorted(demand), int)
     need = np.array([demand[int(x)] for x in lengths], float)
     covered, used = np.zeros(len(lengths)), Counter()
+    rounds = max(least_rounds, 20_000 // max(1, len(lengths)))  # a round is cheap when lengths are few
     for _ in range(rounds if need.sum() > len(need) else 0):
         prices = lengths / capacity * np.exp(-rate * covered / need)
         chosen = _dearest_configuration(lengths, prices, capacity)
