@@ -142,10 +142,11 @@ def repeated_spans(snippets: DataFrame) -> DataFrame:
                                     ).where("kinds > 1 or copies = 1")  # a single snippet can repeat itself
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     mixed = kinds.join(sizes.select("key", "kinds"), "key")
-    groups = F.pmod(F.xxhash64("key"), F.lit(int(total // INDEX_BYTES) + 1))
+    n_groups = int(total // INDEX_BYTES) + 1
+    groups = F.pmod(F.xxhash64("key"), F.lit(n_groups))
     found = "key long, digest binary, spans array<array<int>>"
-    indexed = mixed.where(F.col("kinds") <= INDEX_SNIPPETS).select(groups.alias("group"), "key", "digest", "snippet").groupBy(
-        "group").applyInPandas(_search_index, found)
+    indexed = mixed.where(F.col("kinds") <= INDEX_SNIPPETS).select(groups.alias("group"), "key", "digest", "snippet").repartition(
+        n_groups, "group").groupBy("group").applyInPandas(_search_index, found)
     windows = mixed.where(F.col("kinds") > INDEX_SNIPPETS).select("key", "digest", "snippet").mapInPandas(
         _window_hashes, "key long, digest binary, at int, window binary")
     common = windows.groupBy("window").count().where("count > 1").select("window")
