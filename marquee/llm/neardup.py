@@ -38,7 +38,7 @@ from .staging import by_document, staged, text_hash
 PERCENT = 80
 WINDOW = 1 - PERCENT / 100
 # The part of all hashes, from the least, over which every document is tested for shared shingles.
-SAMPLED = 0.35
+SAMPLED = 0.28
 # Documents of one region that a task compares at once.
 OUTER_BLOCK, MEMBER_BLOCK = 256, 2048
 
@@ -178,7 +178,8 @@ def group_documents(documents: DataFrame) -> DataFrame:
     groups = staged(filled.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select(
         "digest", "first.doc_id", "first.text_hash"), "equal-sets")
     single = filled.join(groups.drop("digest").hint("shuffle_hash"), ["doc_id", "text_hash"], "left_semi")
-    sets = staged(_full_sets(by_document(documents, possible_partners(single), "left_semi")), "candidate-sets")
+    candidates = staged(possible_partners(single), "possible-partners")
+    sets = staged(_full_sets(by_document(documents, candidates, "left_semi")), "candidate-sets")
     links = linked_documents(sets)
     named = groups.select("digest", F.col("doc_id").alias("node")).join(links, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component"))

@@ -10,6 +10,9 @@ from ..session import work_dir
 # White space that separates words: space and the control characters tab to carriage return.
 SPACE = r"\x20\x09-\x0D"
 
+# Whether Spark removes the shuffle files of a query as soon as the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # A lookup side of at most this many rows is broadcast; a larger one is joined by a shuffle.
 BROADCAST_ROWS = 20_000
 
@@ -17,11 +20,17 @@ BROADCAST_ROWS = 20_000
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
-    The written table cuts the lineage and survives the loss of executors.
+    The written table cuts the lineage and survives the loss of executors, so the
+    shuffle files behind it are removed at once.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
