@@ -26,11 +26,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node points to one root and no root points any further."""
+    roles = stars.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        stars.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    moving = roles.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0")
+    return moving.count() == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``(a, b)`` edges that is not the smallest of its component."""
-    stars, before = staged(_small_star(edges), "stars"), None
-    while True:
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before, stars = state, staged(_small_star(_large_star(stars)), "stars")
+    stars = staged(_small_star(edges), "stars")
+    while not _settled(stars):
+        stars = staged(_small_star(_large_star(stars)), "stars")
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))

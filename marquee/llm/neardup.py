@@ -163,7 +163,7 @@ def linked_documents(sets: DataFrame) -> DataFrame:
     columns = ["pivot", "i", "j", "doc_id", "distance", "label", "outer"]
     compared = outers.select(columns).unionByName(others.select(columns)).join(sets, "doc_id").groupBy(
         "pivot", "i", "j").applyInPandas(_compare, "a long, b long")
-    return components(stars.unionByName(compared))
+    return components(stars.unionByName(staged(compared, "region-links")))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
