@@ -58,9 +58,9 @@ def _repeated_word_count(word_list: Column) -> Column:
     return F.when(F.size(word_list) < 4, 0).when(may_repeat, exact).otherwise(0).cast("long")
 
 
-def common_words(documents: DataFrame, n_common: int = 12) -> DataFrame:
-    """``(lang, common)``: the commonest words of each language over all documents, as they are written."""
-    counts = documents.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(words(F.col("text"))).alias("word")
+def common_words(documents: DataFrame, n_common: int = 24) -> DataFrame:
+    """``(lang, common)``: the commonest words of each language over all documents, in lower case."""
+    counts = documents.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(words(F.lower("text"))).alias("word")
                               ).groupBy("lang", "word").count()
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     top = counts.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= n_common)
@@ -80,7 +80,7 @@ def measure(documents: DataFrame, common: DataFrame) -> DataFrame:
     counted = left.select(
         "doc_id", "text_hash", "lang", "text", F.array(*sizes, F.length(rest)).alias("classes"),
         (F.length(rest) - F.length(F.regexp_replace(rest, f"[{SYMBOLS}]+", ""))).cast("long").alias("n_symbols"),
-        words(F.col("text")).alias("word_list"))
+        words(F.col("text")).alias("word_list"), words(F.lower("text")).alias("lower_words"))
     listed = counted.join(common, "lang", "left").withColumn("common", F.coalesce("common", F.array().cast("array<string>")))
     lines = F.filter(F.split("text", "\n"), lambda line: F.rlike(line, F.lit(f"[^{SPACE}]")))
     repeated_lines = F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0]
@@ -90,7 +90,7 @@ def measure(documents: DataFrame, common: DataFrame) -> DataFrame:
         (F.length("text") - F.col("classes")[space]).cast("long").alias("word_chars"), "n_symbols",
         repeated_lines.cast("long").alias("n_dup_lines"),
         _repeated_word_count(F.col("word_list")).alias("n_repeat_words"), F.length("text").alias("chars"), "classes",
-        F.transform("common", lambda w: F.size("word_list") - F.size(F.array_remove("word_list", w))).alias("common_counts"))
+        F.transform("common", lambda w: F.size("lower_words") - F.size(F.array_remove("lower_words", w))).alias("common_counts"))
 
 
 def _shares(counts: Column, total: Column) -> Column:
