@@ -60,36 +60,61 @@ def token_pieces(documents: DataFrame, vocabulary_path: str, capacity: int = CAP
     return texts.mapInArrow(cut, f"doc_id {doc_id}, piece int, start long, length long, ids_crc32 long")
 
 
-def _dearest_configuration(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """Which lengths, once each, fit the capacity at the highest total price (knapsack)."""
+def _bundles(lengths: np.ndarray, need: np.ndarray, capacity: int) -> list[tuple[int, int]]:
+    """``(index, copies)`` whose sums give every number of copies of a length that fits and is in demand."""
+    bundles = []
+    for i, most in enumerate(np.minimum(capacity // lengths, need).astype(int).tolist()):
+        copies = 1
+        while most:
+            bundles.append((i, min(copies, most)))
+            most -= bundles[-1][1]
+            copies *= 2
+    return bundles
+
+
+def _dearest_configuration(lengths: np.ndarray, bundles: list[tuple[int, int]], prices: np.ndarray, capacity: int) -> np.ndarray:
+    """How many of each length fit the capacity together at the highest total price (knapsack)."""
     best = np.zeros(capacity + 1)
-    taken = np.zeros((len(lengths), capacity + 1), bool)
-    for i, (length, price) in enumerate(zip(lengths, prices, strict=True)):
-        other = best[:capacity + 1 - length] + price
-        taken[i, length:] = other > best[length:]
-        np.maximum(best[length:], other, out=best[length:])
-    chosen, room = [], capacity
-    for i in range(len(lengths) - 1, -1, -1):
-        if taken[i, room]:
-            chosen.append(i)
-            room -= int(lengths[i])
-    return np.array(chosen, int)
-
-
-def solve_configurations(demand: Counter, capacity: int, least_rounds: int = 60, rate: float = 2.0) -> list[tuple[Pattern, int]]:
-    """Configurations with whole multiplicities that together use no more of any length than there is."""
+    taken = np.zeros((len(bundles), capacity + 1), bool)
+    for row, (i, copies) in zip(taken, bundles, strict=True):
+        size = copies * int(lengths[i])
+        other = best[:capacity + 1 - size] + copies * prices[i]
+        np.greater(other, best[size:], out=row[size:])
+        np.maximum(best[size:], other, out=best[size:])
+    counts, room = np.zeros(len(lengths), int), capacity
+    for row, (i, copies) in zip(taken[::-1], reversed(bundles), strict=True):
+        if row[room]:
+            counts[i] += copies
+            room -= copies * int(lengths[i])
+    return counts
+
+
+def solve_configurations(demand: Counter, capacity: int, least_rounds: int = 60, rate: float = 2.0,
+                         tolerance: float = 0.005) -> list[tuple[Pattern, int]]:
+    """Configurations with whole multiplicities that together use no more of any length than there is.
+
+    The prices of a round bound the number of sequences from below.  Rounds end
+    when the configurations cover every length within ``tolerance`` of the bound.
+    """
     lengths = np.array(sorted(demand), int)
     need = np.array([demand[int(x)] for x in lengths], float)
-    covered, used = np.zeros(len(lengths)), Counter()
+    bundles = _bundles(lengths, need, capacity)
+    covered, used, bound = np.zeros(len(lengths)), Counter(), 0.0
     rounds = max(least_rounds, 20_000 // max(1, len(lengths)))  # a round is cheap when lengths are few
     for _ in range(rounds if need.sum() > len(need) else 0):
-        prices = lengths / capacity * np.exp(-rate * covered / need)
-        chosen = _dearest_configuration(lengths, prices, capacity)
-        amount = need[chosen].min()
-        covered[chosen] += amount
-        used[tuple(sorted(map(int, lengths[chosen]), reverse=True))] += amount
+        ratio = covered / need
+        # Only the ratios of prices matter, so the least covered length keeps its full price.
+        prices = lengths / capacity * np.exp(-rate * (ratio - ratio.min()))
+        counts = _dearest_configuration(lengths, bundles, prices, capacity)
+        bound = max(bound, need @ prices / (counts @ prices))
+        chosen = np.flatnonzero(counts)
+        amount = (need[chosen] / counts[chosen]).min()
+        covered += amount * counts
+        used[tuple((int(lengths[i]), int(counts[i])) for i in chosen[::-1])] += amount
+        if used.total() <= (1 + tolerance) * bound * (covered / need).min():
+            break
     excess = max(1.0, float((covered / np.maximum(need, 1)).max(initial=0)))
-    return [(tuple((x, 1) for x in lengths_used), n) for lengths_used, amount in used.items() if (n := int(amount / excess)) > 0]
+    return [(pattern, n) for pattern, amount in used.items() if (n := int(amount / excess)) > 0]
 
 
 def best_fit(demand: Counter, capacity: int) -> list[tuple[Pattern, int]]:
