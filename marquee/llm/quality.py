@@ -3,8 +3,9 @@
 Every document gets a histogram of character classes and one of the common
 words of its language.  The references are the same histograms summed over all
 documents of that language.  A document whose Jensen-Shannon distance to a
-reference exceeds the limit is rejected; documents too short for a stable
-histogram are not judged by it.
+reference exceeds the limit is rejected, and so is one that has far fewer common
+words than its language, such as a text in another language; documents too short
+for a stable histogram are not judged by it.
 
 Defined cases: a null text has no words and fails the length rule; a null
 language is a language of its own; repeated rows are judged alike.
@@ -124,20 +125,35 @@ def language_references(measured: DataFrame) -> DataFrame:
                        _with_rest(_shares(F.col("common_counts"), F.col("n_words"))).alias("common_shares"))
 
 
+def _lack_of_common_words(shares: Column, reference: Column) -> Column:
+    """Distance of the common words' share, taken together, from a reference with more of them; else 0.
+
+    It varies less between short texts than the distance over single words does.
+    """
+    def two(x: Column) -> Column:
+        return F.array(1 - F.element_at(x, -1), F.element_at(x, -1))
+
+    fewer = F.element_at(shares, -1) > F.element_at(reference, -1)
+    return F.when(fewer, js_distance(two(shares), two(reference))).otherwise(0.0)
+
+
 def judge_quality(documents: DataFrame, max_class_distance: float = 0.25, min_class_chars: int = 200,
-                  max_word_distance: float = 0.45, min_word_count: int = 50) -> DataFrame:
+                  max_word_distance: float = 0.45, min_word_count: int = 50, max_lack: float = 0.3) -> DataFrame:
     """Shape counts, distances and the verdict ``kept`` for every document row."""
     common = small_side(staged(common_words(documents), "common-words"))
     measured = staged(measure(documents, common), "document-measures")
     references = small_side(staged(language_references(measured), "language-references"))
+    word_shares = _with_rest(_shares(F.col("common_counts"), F.col("n_words")))
+    usual_shares = F.coalesce("common_shares", F.array(F.lit(1.0)))
     judged = measured.join(references, "lang", "left").select(
         *measured.columns,
         js_distance(_shares(F.col("classes"), F.col("chars")), F.col("class_shares")).alias("class_distance"),
-        js_distance(_with_rest(_shares(F.col("common_counts"), F.col("n_words"))),
-                    F.coalesce("common_shares", F.array(F.lit(1.0)))).alias("word_distance"))
+        js_distance(word_shares, usual_shares).alias("word_distance"),
+        _lack_of_common_words(word_shares, usual_shares).alias("lack"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     strange = (((F.col("chars") >= min_class_chars) & (F.col("class_distance") > max_class_distance))
-               | ((F.col("n_words") >= min_word_count) & (F.col("word_distance") > max_word_distance)))
+               | ((F.col("n_words") >= min_word_count)
+                  & ((F.col("word_distance") > max_word_distance) | (F.col("lack") > max_lack))))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base_failed.alias("base_failed"), (~base_failed & ~strange).alias("kept"),
                          "class_distance", "word_distance", "text_hash")
