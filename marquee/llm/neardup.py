@@ -190,5 +190,13 @@ def group_documents(documents: DataFrame) -> DataFrame:
 
 def keep_representatives(documents: DataFrame) -> DataFrame:
     """One document of each group: the one with the smallest id, once."""
-    extra = group_documents(documents).where(F.col("component_id") != F.col("doc_id")).select("doc_id", "text_hash")
-    return by_document(documents, extra, "left_anti")
+    groups = staged(group_documents(documents).select("doc_id", "text_hash", "component_id"), "document-groups")
+    extra = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id", "text_hash")
+    repeated = staged(groups.where(F.col("component_id") == F.col("doc_id")).groupBy("doc_id", "text_hash").count()
+                      .where("count > 1").select("doc_id", "text_hash"), "repeated-rows")
+    if repeated.isEmpty():
+        return by_document(documents, extra, "left_anti")
+    # Only rows that have copies are moved to find one of each.
+    one_each = by_document(documents, repeated, "left_semi").withColumn("text hash", text_hash()).dropDuplicates(
+        ["doc_id", "text hash"]).drop("text hash")
+    return by_document(documents, extra.unionByName(repeated), "left_anti").unionByName(one_each)
