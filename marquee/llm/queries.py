@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
-from . import mixing, neardup, packing, quality, repeats, secretscan, tokens, topk, urls
+from . import filteraudit, mixing, neardup, packing, pieces, quality, repeats, secretscan, tokens, topk, urls, vectorcodes
 
 VOCABULARY = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def vocabulary_path(name: str = VOCABULARY) -> str:
@@ -60,3 +61,18 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     return topk.search(read_table(spark, sf_dir, "embeddings"))
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents encoded to word pieces and decoded again."""
+    return pieces.piece_digests(read_table(spark, sf_dir, "documents"), vocabulary_path(PIECES))
+
+
+def filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How five text filters interact on all documents, per language and order."""
+    return filteraudit.audit_filters(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings compressed to eight codebook entries each."""
+    return vectorcodes.compress(read_table(spark, sf_dir, "embeddings"))
