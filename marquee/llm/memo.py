@@ -9,17 +9,20 @@ class Memo(dict):
     """What ``compute`` gives for each key; remembers at least the last ``size`` keys and at most twice as many.
 
     When ``size`` new keys have come, they become the older half, and the half before them is
-    dropped.  A key that is met again moves to the newer half.
+    dropped.  A key that is met again moves to the newer half.  Keys longer than ``longest``
+    are computed each time, so that the memory stays bounded.
     """
 
-    def __init__(self, compute: Callable, size: int):
+    def __init__(self, compute: Callable, size: int, longest: int = 64):
         super().__init__()
-        self.compute, self.size, self.older = compute, size, {}
+        self.compute, self.size, self.longest, self.older = compute, size, longest, {}
 
     def __missing__(self, key):
         value = self.older.pop(key, None)
         if value is None:
             value = self.compute(key)
+            if len(key) > self.longest:
+                return value
         if len(self) >= self.size:
             self.older = dict(self)
             self.clear()

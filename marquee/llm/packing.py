@@ -42,7 +42,7 @@ def token_pieces(documents: DataFrame, vocabulary_path: str, capacity: int = CAP
     closing = CLOSING_ID.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = word_id_bytes(vocabulary, whole).__getitem__
+        ids_of = word_id_bytes(vocabulary, whole).words.__getitem__
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):

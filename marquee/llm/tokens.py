@@ -23,9 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from .memo import Memo
+
 # Letters whose lower case and normal form are single letters, then closing ASCII punctuation.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
-_CACHED_WORDS = 600_000
+# A worker's memory of words and of their parts; each word is parsed once while it stays in use.
+_CACHED_WORDS, _CACHED_PARTS = 500_000, 500_000
 
 
 def read_vocabulary(path: str) -> str:
@@ -59,37 +62,28 @@ def whole_tokens(vocabulary: str) -> dict[str, int]:
     return {word: e.ids[0] for word, e in zip(candidates, encoded, strict=True) if len(e.ids) == 1}
 
 
-class WordIds(dict):
-    """UTF-8 word to what ``value`` makes of its token ids; unknown words are encoded and remembered."""
+class WordIds:
+    """UTF-8 word to what ``value`` makes of its token ids; words and their parts are remembered for a while."""
 
     def __init__(self, vocabulary: str, whole: dict[str, int], value: Callable[[list[int]], object], join: Callable):
-        super().__init__()
         self.tokenizer, self.value, self.join = load(vocabulary), value, join
         self.whole = {word: value([i]) for word, i in whole.items()}
-        self.parts = {}
-
-    def _part(self, part: str):
-        """The value of one run of letters or of punctuation."""
-        found = self.whole.get(part) or self.parts.get(part)
-        if found is None:
-            letters = "".join(map(_BYTE_LETTERS.__getitem__, part.encode()))
-            found = self.parts[part] = self.value([t.id for t in self.tokenizer.model.tokenize(letters)])
-        return found
-
-    def __missing__(self, word: bytes):
-        if len(self) + len(self.parts) > _CACHED_WORDS:
-            self.clear()
-            self.parts.clear()
+        self.parts = Memo(self._merge_part, _CACHED_PARTS)
+        self.words = Memo(self._encode, _CACHED_WORDS)
+
+    def _merge_part(self, part: str):
+        """The value of one run of letters or of punctuation that is no token of its own."""
+        letters = "".join(map(_BYTE_LETTERS.__getitem__, part.encode()))
+        return self.value([t.id for t in self.tokenizer.model.tokenize(letters)])
+
+    def _encode(self, word: bytes):
         text = word.decode("utf-8", "replace")
-        if plain := _PLAIN.fullmatch(text):
-            letters, closing = plain.groups()
-            found = self._part(letters.lower())
-            found = self.join(found, self._part(closing)) if closing else found
-        else:
-            found = self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(word) <= 64:
-            self[word] = found
-        return found
+        plain = _PLAIN.fullmatch(text)
+        if not plain:
+            return self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        letters, closing = plain[1].lower(), plain[2]
+        found = self.whole.get(letters) or self.parts[letters]
+        return self.join(found, self.whole.get(closing) or self.parts[closing]) if closing else found
 
 
 _word_ids: dict[str, WordIds] = {}
@@ -115,7 +109,7 @@ def count_tokens(documents: DataFrame, vocabulary_path: str, limit: int = 2048)
     whole = whole_tokens(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_counts(vocabulary, whole).__getitem__
+        tokens = word_counts(vocabulary, whole).words.__getitem__
         for batch in batches:
             texts = [t.as_py() for t in batch.column("text")]
             yield pa.record_batch([

@@ -59,7 +59,8 @@ def test_digests(spark, model):
 
 def test_memo_keeps_recent_keys():
     computed = []
-    memo = Memo(lambda key: computed.append(key) or -key, 3)
-    assert [memo[k] for k in (1, 2, 3, 4, 1, 5, 1)] == [-1, -2, -3, -4, -1, -5, -1]
-    assert computed == [1, 2, 3, 4, 5]
-    assert len([memo[k] for k in range(100)]) == 100 and len(memo) + len(memo.older) <= 6
+    memo = Memo(lambda key: computed.append(key) or key.upper(), 3, longest=4)
+    assert [memo[k] for k in "abcdaea"] == list("ABCDAEA")
+    assert computed == list("abcde")
+    assert [memo["longer"], memo["longer"]] == ["LONGER"] * 2 and computed[5:] == ["longer"] * 2
+    assert len([memo[f"{k}"] for k in range(100)]) == 100 and len(memo) + len(memo.older) <= 6
