@@ -3,9 +3,10 @@
 A turn holds a list of parts: text, or an attachment (image, audio, document)
 with a reference and a size.  Formatting flattens the parts in order: text is
 escaped, an attachment becomes a placeholder, and its reference and the number
-of tokens that the placeholder will expand to are recorded.  Control strings
-of the template cannot occur inside escaped text, so the output can be parsed
-back without loss.
+of tokens that the placeholder will expand to are recorded.  Every control string
+and placeholder begins with ``<|``.  Escaping puts a backslash after each ``<``
+of a text, so that no text, nor several in a row, can form one, and the output
+can be parsed back without loss.
 
 Defined cases: null text, role or part counts as empty; an unknown kind is
 treated as a document; a missing size counts as one unit.  Turns are ordered
@@ -34,13 +35,13 @@ def text_part(text: Column) -> Column:
 
 
 def escape(text: Column) -> Column:
-    """Put one more backslash between each ``<`` and ``|``, so that no control string remains."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<(\\*)\|", r"<$1\\|")
+    """Put a backslash after each ``<``; escaping parts gives the same as escaping the whole."""
+    return F.replace(F.coalesce(text, F.lit("")), F.lit("<"), F.lit("<\\"))
 
 
 def unescape(text: Column) -> Column:
     """Take back :func:`escape`."""
-    return F.regexp_replace(text, r"<(\\*)\\\|", "<$1|")
+    return F.replace(text, F.lit("<\\"), F.lit("<"))
 
 
 def _escape_role(role: Column) -> Column:
@@ -98,15 +99,36 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
         F.aggregate("attachments", F.lit(0).cast("long"), lambda n, a: n + a["tokens"]).alias("attachment_tokens"))
 
 
+def _parse_parts(body: Column) -> Column:
+    """The texts and attachment kinds of a turn in order; neighbouring texts come back as one."""
+    chunks = F.split(body, r"<\|")  # all but the first begin with a placeholder's kind
+
+    def part(kind: Column, text: Column) -> Column:
+        return F.struct(kind.alias("kind"), text.alias("text"))
+
+    def attachment_and_text(chunk: Column) -> Column:
+        kind = F.substring_index(chunk, "|>", 1)
+        return F.array(part(kind, F.lit(None).cast("string")),
+                       part(F.lit("text"), unescape(F.substr(chunk, F.length(kind) + 3))))
+
+    first = F.array(part(F.lit("text"), unescape(chunks[0])))
+    rest = F.transform(F.slice(chunks, 2, F.size(chunks)), attachment_and_text)
+    return F.filter(F.concat(first, F.flatten(rest)), lambda p: (p["kind"] != "text") | (p["text"] != ""))
+
+
 def parse_turns(formatted: Column) -> Column:
-    """Read ``array<struct<role, text>>`` back from a formatted conversation."""
+    """Read ``array<struct<role, text, parts>>`` back from a formatted conversation.
+
+    ``text`` is all text of the turn; ``parts`` also tells where attachments stand.
+    """
     chunks = F.split(formatted, r"<\|im_start\|>")
 
     def turn(chunk: Column) -> Column:
         head = F.substring_index(chunk, "\n", 1)
         body_chars = F.length(chunk) - F.length(head) - F.lit(len(TURN_END) + 2)
-        return F.struct(_unescape_role(head).alias("role"),
-                        unescape(F.substr(chunk, F.length(head) + 2, body_chars)).alias("text"))
+        parts = _parse_parts(F.substr(chunk, F.length(head) + 2, body_chars))
+        texts = F.transform(F.filter(parts, lambda p: p["kind"] == "text"), lambda p: p["text"])
+        return F.struct(_unescape_role(head).alias("role"), F.array_join(texts, "").alias("text"), parts.alias("parts"))
 
     return F.transform(F.filter(chunks, lambda c: c != ""), turn)
 
