@@ -33,7 +33,8 @@ from .memo import Memo
 
 # How the vocabulary writes a space.
 SPACE_MARK = "▁"
-_PAIRS, _PARTS = 500_000, 500_000
+_PAIRS, _PARTS = 300_000, 400_000
+_ROWS_AT_ONCE = 200
 
 
 @lru_cache(2)
@@ -82,7 +83,8 @@ class PrefixTable:
     def _stay_apart(self, pair: tuple[int | None, int]) -> bool:
         """Whether merging leaves the two pieces as they are; without a first one, whether it makes the second."""
         expected = [self.pieces[i] for i in pair if i is not None]
-        return self._merge("".join(expected)) == expected
+        joined = "".join(expected)
+        return (len(expected) == 1 or joined not in self.scores) and self._merge(joined) == expected
 
     def last_tokens(self, text: str) -> list[tuple[int, int] | None]:
         """The last token of each prefix with its length; none where the last character is unknown."""
@@ -119,41 +121,64 @@ def prefix_table(model: bytes) -> PrefixTable:
     return PrefixTable(load(model))
 
 
-def _lists(flat: np.ndarray, sizes: list[int]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(flat, pa.int32()))
+Batches = Iterator[pa.RecordBatch]
+
+
+def _small_batches(batches: Batches) -> Batches:
+    """The same rows a few at a time, since ids take several times the room of their text."""
+    for batch in batches:
+        yield from (batch.slice(at, _ROWS_AT_ONCE) for at in range(0, batch.num_rows, _ROWS_AT_ONCE))
+
+
+def _encoded(batches: Batches, model: bytes) -> Batches:
+    """Replace the column ``text`` by ``ids``."""
+    table, closing = prefix_table(model), np.array([load(model).eos_id()], np.int32).tobytes()
+    for batch in batches:
+        encoded = [table.encode(t.as_py()) + closing for t in batch.column("text")]
+        offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+        kept = batch.drop_columns("text")
+        yield pa.record_batch([*kept.columns, ids], [*kept.schema.names, "ids"])
+
+
+def _decoded(batches: Batches, model: bytes) -> Batches:
+    """Add the column ``text`` that ``ids`` stand for."""
+    for batch in batches:
+        texts = [load(model).decode(ids.as_py()) if ids.is_valid else None for ids in batch.column("ids")]
+        yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+
+
+def _fields(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
 def encode(documents: DataFrame, model_path: str) -> DataFrame:
     """``(doc_id, ids)`` for every document row: the ids of its whole text and the closing id."""
     model = Path(model_path).read_bytes()
-    closing = np.array([load(model).eos_id()], np.int32).tobytes()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = prefix_table(model)
-        for batch in batches:
-            encoded = [table.encode(t.as_py()) + closing for t in batch.column("text")]
-            ids = _lists(np.frombuffer(b"".join(encoded), np.int32), [len(e) // 4 for e in encoded])
-            yield pa.record_batch([batch.column("doc_id"), ids], ["doc_id", "ids"])
-
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return _texts(documents).mapInArrow(lambda batches: _encoded(_small_batches(batches), model),
+                                        f"{_fields(documents.select('doc_id'))}, ids array<int>")
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
-    """Add the ``text`` that each row's ``ids`` stand for."""
+    """``(doc_id, ids, text)``: the text that each row's ids stand for; none for null ids."""
     model = Path(model_path).read_bytes()
+    rows = encoded.select("doc_id", "ids")
+    return rows.mapInArrow(lambda batches: _decoded(_small_batches(batches), model), f"{_fields(rows)}, text string")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = load(model).decode(batch.column("ids").to_pylist(), num_threads=1) if batch.num_rows else []
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(run, f"{fields}, text string")
+def round_trip(documents: DataFrame, model_path: str) -> DataFrame:
+    """What :func:`decode` gives for :func:`encode`, in one pass through the workers."""
+    model = Path(model_path).read_bytes()
+    return _texts(documents).mapInArrow(lambda batches: _decoded(_encoded(_small_batches(batches), model), model),
+                                        f"{_fields(documents.select('doc_id'))}, ids array<int>, text string")
 
 
 def piece_digests(documents: DataFrame, model_path: str) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: digests of the ids and of the text they decode to."""
-    return decode(encode(documents, model_path), model_path).select(
+    return round_trip(documents, model_path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm import pieces
 from marquee.llm.memo import Memo
@@ -55,6 +56,10 @@ def test_digests(spark, model):
     assert sorted(map(tuple, pieces.piece_digests(docs.repartition(3), path).collect())) == sorted(
         expected(i, t) for i, t, _ in [*rows, rows[-1]])
     assert pieces.piece_digests(docs.limit(0), path).count() == 0
+    encoded = pieces.encode(docs, path)
+    texts = {r["doc_id"]: r["text"] for r in pieces.decode(encoded, path).collect()}
+    assert texts == {i: library.decode(library.encode(t or "")) for i, t, _ in rows}
+    assert pieces.decode(encoded.select("doc_id", F.lit(None).cast("array<int>").alias("ids")), path).where("text is null").count() == len(rows) + 1
 
 
 def test_memo_keeps_recent_keys():
