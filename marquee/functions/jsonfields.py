@@ -70,6 +70,15 @@ def as_bigint(v: Column) -> Column:
     return F.when(json_kind(v) == "BIGINT", _get(v, "bigint"))
 
 
+def integer_text(v: Column) -> Column:
+    """The decimal digits of a JSON integer of up to 38 digits, else NULL.
+
+    Integers beyond 64 bits have at least 19 digits; shorter decimals without a scale were written as ``7.0``.
+    """
+    whole = json_kind(v).rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$")
+    return F.when(whole, _get(v, "decimal(38,0)").cast("string"))
+
+
 def _is_number(kind: Column) -> Column:
     return (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
 

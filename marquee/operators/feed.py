@@ -59,7 +59,12 @@ def store_users(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> Data
 
 
 def classify_feed_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct line with its gate outcome and the messages it publishes.
+    """Each distinct line as :func:`gate_feed_lines` judges it."""
+    return gate_feed_lines(lines.dropDuplicates(["line_no"]))
+
+
+def gate_feed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its gate outcome and the messages it publishes.
 
     Columns: ``line_no``, ``line``, ``reason`` (NULL when accepted), ``key``
     (movie id text when it is a JSON integer), ``movie_value`` (movie JSON
@@ -80,11 +85,9 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     fixed_date = F.call_function("parse_json", F.concat(F.lit('"'), F.date_format(parsed, "yyyy-MM-dd"), F.lit('"')))
     rewritten = F.transform_values(movie_map, lambda k, x: F.when(k == "release_date", fixed_date).otherwise(x))
     review = J.member(F.when(J.is_object(v), v), "review")
-    return (lines.dropDuplicates(["line_no"])
-            .select("line_no", "line", reason.alias("reason"),
-                    J.as_bigint(J.member(movie_obj, "id")).cast("string").alias("key"),
-                    F.to_json(rewritten).alias("movie_value"),
-                    F.to_json(review).alias("review_value")))
+    return lines.select("line_no", "line", reason.alias("reason"),
+                        J.integer_text(J.member(movie_obj, "id")).alias("key"),
+                        F.to_json(rewritten).alias("movie_value"), F.to_json(review).alias("review_value"))
 
 
 def published_messages(classified: DataFrame) -> DataFrame:
@@ -100,6 +103,20 @@ def feed_rejects(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("line_no", "reason", "line")
 
 
+def loaded_films(movie_rows: DataFrame, review_rows: DataFrame) -> DataFrame:
+    """Every stored film of the feed with its reviews counted and their mean rating.
+
+    A film's columns come from its last line, the one with the greatest ``ingest_seq``.
+    """
+    columns = ["title", "release_date", "genre_ids", "description", "normalized_vote_average"]
+    films = (movie_rows.where(F.col("id").isNotNull()).groupBy("id")
+             .agg(*[F.max_by(c, "ingest_seq").alias(c) for c in columns]))
+    reviewed = review_rows.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(
+        F.count("*").alias("reviews"), F.avg("author_details.rating").alias("avg_rating"))
+    return films.join(reviewed, F.col("id") == F.col("movie_id"), "left").select(
+        "id", *columns, F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"), "avg_rating")
+
+
 def rating_feed_date(text) -> F.Column:
     """Release date accepted by the rating-feed gate: ``yyyy-M-d`` or ``d-MMM-yyyy``."""
     return F.coalesce(ymd_date(text), dmy_date(text))

@@ -14,6 +14,7 @@ from .. import schemas
 from ..session import work_dir
 from ..sources import topics
 from ..sources.tables import stream_location, table_path, write_table
+from ..streaming import indexing, publishing
 from ..streaming import pipelines as P
 from . import inputs as I
 
@@ -29,6 +30,40 @@ def topic_source(data_dir: str, name: str) -> topics.TopicSource:
     return topics.TopicSource(path=table_path(data_dir, name))
 
 
+def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feed as a stream of lines."""
+    folder, opts = stream_location(spark, table_path(data_dir, "feed_lines"))
+    return spark.readStream.schema(schemas.FEED_LINES).options(**opts).parquet(folder)
+
+
+def stream_publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feed as it arrives; returns the messages of both topics."""
+    base = work_dir(spark, "stream_publish_feed")
+    with P.state_partitions(spark, _parallelism(spark)):
+        publishing.publish_feed(feed_lines(spark, data_dir), base).awaitTermination()
+    return publishing.published(spark, base)
+
+
+def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the feed through both topics into the film and review tables; returns the stored films."""
+    with P.state_partitions(spark, _parallelism(spark)):
+        return publishing.load_feed(feed_lines(spark, data_dir), work_dir(spark, "load_feed"))
+
+
+def index_documents(spark: SparkSession, data_dir: str, sink_format: str = "parquet",
+                    options: dict[str, str] | None = None) -> DataFrame:
+    """Stream both topics into two indices; returns their documents.
+
+    Without ``options``, the indices are folders of files in ``sink_format``.
+    """
+    base = work_dir(spark, "indices")
+    sink = indexing.IndexSink(sink_format, options or {"path": f"{base}/{{index}}"})
+    with P.state_partitions(spark, _parallelism(spark)):
+        P.finish_all(indexing.index_topics(spark, topic_source(data_dir, "movie_messages"),
+                                           topic_source(data_dir, "review_messages"), sink, f"{base}/_checkpoints"))
+    return indexing.read_documents(spark, sink)
+
+
 def stream_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "stream_movies")
     with P.state_partitions(spark, _parallelism(spark)):

@@ -49,3 +49,4 @@ CATALOGUE_COLUMNS = ["id", "title", "original_title", "original_language", "over
                      "backdrop_path", "poster_path", "description", "normalized_vote_average"]
 
 API_REQUESTS = "request_id BIGINT, received_at TIMESTAMP, route STRING, body STRING"
+FEED_LINES = "line_no BIGINT, line STRING"

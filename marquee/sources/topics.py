@@ -112,16 +112,19 @@ def replay_topic(messages: DataFrame) -> DataFrame:
 
 
 def write_topic(df: DataFrame, path: str, key: F.Column | str, value: F.Column | str, topic: str,
-                mode: str = "append", kafka_servers: str | None = None) -> None:
+                mode: str = "append", kafka_servers: str | None = None, number: str | None = None) -> None:
     """Publish rows as (key, value) messages on a topic, or to a topic folder.
 
     The folder form keeps the columns a consumer reads (key and value as
-    bytes); ``ingest_seq`` is left to the broker or the caller.
+    bytes).  With ``number``, a column of distinct whole numbers, it has all
+    columns of a topic row, so that a stream can read it.
     """
     key_col = F.col(key) if isinstance(key, str) else key
     value_col = F.col(value) if isinstance(value, str) else value
-    out = df.select(key_col.cast("binary").alias("key"), value_col.cast("binary").alias("value"))
+    message = [key_col.cast("binary").alias("key"), value_col.cast("binary").alias("value")]
     if kafka_servers:
-        out.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save()
-    else:
-        out.withColumn("topic", F.lit(topic)).write.mode(mode).parquet(path)
+        df.select(*message).write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save()
+        return
+    place = [] if number is None else [F.col(number).alias("ingest_seq"), F.lit(0).alias("partition"),
+                                       F.col(number).alias("offset"), F.current_timestamp().alias("msg_time")]
+    df.select(*message, F.lit(topic).alias("topic"), *place).write.mode(mode).parquet(path)

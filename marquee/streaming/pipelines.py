@@ -4,11 +4,9 @@ Every pipeline reads a source with a fixed schema, applies the same row-wise
 transforms as the batch jobs, and writes through a checkpointed sink, so a
 stopped query resumes from its recorded offsets without loss or repeat.
 
-Replayed deliveries (same ``ingest_seq``) are dropped with
-``dropDuplicatesWithinWatermark`` on the time of arrival, so state is kept only
-for ``horizon`` of running time instead of for every message ever seen.  However
-late a message is by its producer time, it has only just arrived, so it is never
-taken for an expired one.
+Replayed deliveries (same ``ingest_seq``) are dropped however late they come: the
+numbers seen so far are kept as merged intervals (see ``seen``).  No message is
+dropped for being late.
 
 Sinks:
 
@@ -34,6 +32,7 @@ from ..operators import recommend as rec
 from ..operators import requests as req
 from ..sources import topics
 from ..sources.tables import ensure_table
+from .seen import drop_seen
 
 DEFAULT_DEDUPE_HORIZON = "7 days"
 
@@ -56,25 +55,24 @@ def state_partitions(spark: SparkSession, n: int | None):
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
-def dedupe_deliveries(messages: DataFrame, horizon: str = DEFAULT_DEDUPE_HORIZON,
-                      keys: tuple[str, ...] = ("ingest_seq",)) -> DataFrame:
-    """Drop copies of a delivery that arrive within ``horizon`` of it, also across micro-batches."""
+def dedupe_deliveries(messages: DataFrame, horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+    """Drop copies of a delivery that arrive within ``horizon`` of it, also across micro-batches.
+
+    For streams that go on to an aggregate, which cannot follow the state of ``drop_seen``.
+    The time of arrival counts, so no message is dropped for being late.
+    """
     arrived = messages.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
-    return arrived.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived")
+    return arrived.dropDuplicatesWithinWatermark(["ingest_seq"]).drop("_arrived")
 
 
-def movie_stream(spark: SparkSession, source: topics.TopicSource, limit: int | None = None,
-                 horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def movie_stream(spark: SparkSession, source: topics.TopicSource, limit: int | None = None) -> DataFrame:
     """Parsed, enriched movie rows of a movie topic, one per delivery."""
-    raw = dedupe_deliveries(topics.read_topic_stream(spark, source, limit), horizon)
-    return msg.parse_movie_messages(raw)
+    return msg.parse_movie_messages(drop_seen(topics.read_topic_stream(spark, source, limit), "ingest_seq"))
 
 
-def review_stream(spark: SparkSession, source: topics.TopicSource, limit: int | None = None,
-                  horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def review_stream(spark: SparkSession, source: topics.TopicSource, limit: int | None = None) -> DataFrame:
     """Review rows of a review topic: each delivery once, arrays exploded."""
-    raw = dedupe_deliveries(topics.read_topic_stream(spark, source, limit), horizon)
-    return msg.parse_review_messages(raw)
+    return msg.parse_review_messages(drop_seen(topics.read_topic_stream(spark, source, limit), "ingest_seq"))
 
 
 def append_to_table(df: DataFrame, table_path: str, checkpoint: str, ddl: str | None = None,
@@ -140,6 +138,13 @@ def await_all(queries: list[StreamingQuery]) -> list[BaseException | None]:
     return errors
 
 
+def finish_all(queries: list[StreamingQuery]) -> None:
+    """Wait for every query, then raise the first failure, if any."""
+    for error in await_all(queries):
+        if error is not None:
+            raise error
+
+
 def run_streams(spark: SparkSession, movie_source: topics.TopicSource, review_source: topics.TopicSource,
                 base: str, available_now: bool = True) -> dict[str, str]:
     """Run the movie and review streams together on one session.
@@ -153,10 +158,7 @@ def run_streams(spark: SparkSession, movie_source: topics.TopicSource, review_so
           stream_reviews(spark, review_source, tables["review"], f"{base}/_checkpoints/review",
                          available_now=available_now)]
     if available_now:
-        errors = await_all(qs)
-        failed = [e for e in errors if e is not None]
-        if failed:
-            raise failed[0]
+        finish_all(qs)
     return tables
 
 
@@ -170,14 +172,14 @@ def stream_movie_genres(spark: SparkSession, source: topics.TopicSource, table_p
 
 
 def stream_dedupe_deliveries(spark: SparkSession, sources: dict[str, topics.TopicSource], table_path: str,
-                             checkpoint: str, horizon: str = DEFAULT_DEDUPE_HORIZON) -> StreamingQuery:
+                             checkpoint: str) -> StreamingQuery:
     """Union the topics and drop replayed deliveries per (topic, ingest_seq)."""
     streams = [topics.read_topic_stream(spark, s).withColumn("topic", F.coalesce("topic", F.lit(name)))
                for name, s in sources.items()]
     union = streams[0]
     for s in streams[1:]:
         union = union.unionByName(s)
-    deduped = dedupe_deliveries(union, horizon, ("topic", "ingest_seq"))
+    deduped = drop_seen(union, "ingest_seq", "topic")
     out = deduped.select("topic", "ingest_seq", "partition", "offset", "msg_time", "key", "value")
     return append_to_table(out, table_path, checkpoint, query_name="deliveries")
 
@@ -261,7 +263,8 @@ def stream_review_counts(spark: SparkSession, source: topics.TopicSource, table_
     a movie at least one row has exactly one row at position 0, so messages
     are counted without a distinct aggregate.
     """
-    rows = review_stream(spark, source).where(F.col("movie_id").isNotNull())
+    # An aggregate of a stream cannot follow the state of ``drop_seen``.
+    rows = msg.parse_review_messages(dedupe_deliveries(topics.read_topic_stream(spark, source))).where(F.col("movie_id").isNotNull())
     counts = rows.groupBy("movie_id").agg(F.count("*").alias("review_rows"),
                                           F.sum(F.when(F.col("pos") == 0, 1).otherwise(0)).cast("bigint").alias("messages"))
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_complete_output(table_path))
