@@ -17,6 +17,7 @@ from ..operators import feed as fd
 from ..operators import health
 from ..operators import learning as ml
 from ..operators import messages as msg
+from ..operators import neighbours as nb
 from ..operators import ratings as rat
 from ..operators import recommend as rec
 from ..operators import requests as req
@@ -24,6 +25,7 @@ from ..operators import reviews as rev
 from ..operators import search as srch
 from ..operators import similarity as sim
 from ..operators import sketches as sk
+from ..operators import suggestions as sug
 from ..session import work_dir
 from ..sources import topics
 from ..sources.tables import read_table, write_table
@@ -255,6 +257,11 @@ def recommendation_lists(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
                     F.coalesce("cards", F.array().cast(lists.schema["cards"].dataType)).alias("cards")))
 
 
+def did_you_mean(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The catalogue titles closest to each requested name that is none of them."""
+    return sug.did_you_mean(req.named_requests(I.parsed_requests(spark, data_dir)), I.catalogue(spark, data_dir), k)
+
+
 def request_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = req.recommend_requests(I.parsed_requests(spark, data_dir))
     return rec.request_outcomes_daily(rec.recommend_status(parsed, I.catalogue(spark, data_dir)), parsed)
@@ -327,6 +334,33 @@ def genres_from_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return rat.genres_from_flags(read_table(spark, data_dir, "rated_movies"))
 
 
+def _stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Store a table in ranges of ``key``, so that a lookup reads few of its files."""
+    path = work_dir(df.sparkSession, name)
+    write_table(df.repartitionByRange(key).sortWithinPartitions(key), path)
+    return df.sparkSession.read.parquet(path)
+
+
+def similar_movies_by_ratings(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every rated film, the films that the same raters rated most alike, stored for lookup by film."""
+    rated = nb.one_rating_per_film(I.clean_ratings(spark, data_dir))
+    return _stored_by(nb.similar_films(rated, n), "movieId", "similar_movies")
+
+
+def recommend_for_raters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Films for each rater, found through the similar films of those they rated, stored for lookup by rater."""
+    _, movies, _ = I.rating_tables(spark, data_dir)
+    rated = nb.one_rating_per_film(I.clean_ratings(spark, data_dir))
+    films = nb.recommend_films(rated, similar_movies_by_ratings(spark, data_dir), k)
+    titled = films.join(movies.select("movieId", "title"), "movieId").select("userId", "rank", "movieId", "title", "score")
+    return _stored_by(titled, "userId", "rater_recommendations")
+
+
+def recommendation_eval(spark: SparkSession, data_dir: str, cut: str = "2023-01-01", k: int = 10) -> DataFrame:
+    """Whether personal recommendations find the films that raters go on to rate."""
+    return nb.evaluate_recommendations(I.clean_ratings(spark, data_dir), cut, k)
+
+
 def als_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     _, movies, _ = I.rating_tables(spark, data_dir)
     return ml.als_recommendations(I.clean_ratings(spark, data_dir), movies, k)
