@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..session import work_dir
 from ..sources import topics
+from ..sources.keyed import read_keyed
 from ..sources.tables import stream_location, table_path, write_table
-from ..streaming import indexing, publishing
+from ..streaming import dashboards, indexing, publishing
 from ..streaming import pipelines as P
 from . import inputs as I
 
@@ -135,13 +136,22 @@ def stream_dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/deliveries")
 
 
+def live_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard figures kept current by the movie stream, as they stand when the topic is drained."""
+    base = work_dir(spark, "live_dashboards")
+    with P.state_partitions(spark, _parallelism(spark)):
+        dashboards.live_dashboards(spark, topic_source(data_dir, "movie_messages"), f"{base}/figures",
+                                   f"{base}/_checkpoint").awaitTermination()
+    return dashboards.read_dashboards(spark, f"{base}/figures")
+
+
 def stream_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "stream_review_counts")
     with P.state_partitions(spark, _parallelism(spark)):
         q = P.stream_review_counts(spark, topic_source(data_dir, "review_messages"), f"{base}/counts",
                                    f"{base}/_checkpoint")
     q.awaitTermination()
-    out = P.read_keyed_table(spark, f"{base}/counts")
+    out = read_keyed(spark, f"{base}/counts")
     return out if out is not None else spark.createDataFrame([], "movie_id INT, review_rows BIGINT, messages BIGINT")
 
 

@@ -13,8 +13,10 @@ Sinks:
 * append tables use Spark's file sink, whose metadata log makes appends
   exactly-once across restarts;
 * keyed tables (the upserted catalogue, running counts) are written from
-  ``foreachBatch`` as whole versions named by batch id, so a batch that is
-  re-run after a failure rewrites the same version instead of adding twice.
+  ``foreachBatch``, which rewrites only the folders that a batch's keys fall in
+  (see ``sources.keyed``);
+* small tables of totals are written as whole versions named by batch id, so a
+  batch that is re-run after a failure rewrites the same version.
 """
 
 from __future__ import annotations
@@ -31,11 +33,10 @@ from ..operators import messages as msg
 from ..operators import recommend as rec
 from ..operators import requests as req
 from ..sources import topics
+from ..sources.keyed import read_keyed, upsert
 from ..sources.tables import ensure_table
 from .seen import drop_seen
 
-DEFAULT_DEDUPE_HORIZON = "7 days"
-
 
 @contextlib.contextmanager
 def state_partitions(spark: SparkSession, n: int | None):
@@ -55,16 +56,6 @@ def state_partitions(spark: SparkSession, n: int | None):
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
-def dedupe_deliveries(messages: DataFrame, horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
-    """Drop copies of a delivery that arrive within ``horizon`` of it, also across micro-batches.
-
-    For streams that go on to an aggregate, which cannot follow the state of ``drop_seen``.
-    The time of arrival counts, so no message is dropped for being late.
-    """
-    arrived = messages.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
-    return arrived.dropDuplicatesWithinWatermark(["ingest_seq"]).drop("_arrived")
-
-
 def movie_stream(spark: SparkSession, source: topics.TopicSource, limit: int | None = None) -> DataFrame:
     """Parsed, enriched movie rows of a movie topic, one per delivery."""
     return msg.parse_movie_messages(drop_seen(topics.read_topic_stream(spark, source, limit), "ingest_seq"))
@@ -186,7 +177,8 @@ def stream_dedupe_deliveries(spark: SparkSession, sources: dict[str, topics.Topi
 
 # ------------------------------------------------------------ keyed tables
 
-def _version_path(table_path: str, batch_id: int) -> str:
+def version_path(table_path: str, batch_id: int) -> str:
+    """Folder of the version that a batch writes."""
     return f"{table_path}/version={batch_id:012d}"
 
 
@@ -221,27 +213,22 @@ def stream_upsert_movies(spark: SparkSession, source: topics.TopicSource, table_
                          available_now: bool = True) -> StreamingQuery:
     """Keep a keyed catalogue current: each micro-batch merges its newer versions.
 
-    A batch's deliveries are merged among themselves, then folded into the
-    previous table version; the result is written as the version named by
-    the batch id.  Late deliveries never replace a newer version because
-    versions compare on ``(msg_time, ingest_seq)``.
+    A batch's deliveries are merged among themselves, then with the stored rows of
+    the folders that their ids fall in; the rest of the table stays as it is.  Late
+    deliveries never replace a newer version because versions compare on
+    ``(msg_time, ingest_seq)``.
     """
-    rows = movie_stream(spark, source)
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sess = batch.sparkSession
-        incoming = cat.latest_movies_with_version(batch)
-        prev = latest_version(sess, table_path, before=batch_id)
-        merged = cat.merge_catalogue_versions(sess.read.parquet(prev), incoming) if prev else incoming
-        merged.write.mode("overwrite").parquet(_version_path(table_path, batch_id))
+        upsert(cat.latest_movies_with_version(batch), batch_id, table_path, "id", cat.merge_catalogue_versions)
 
-    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).queryName("catalogue")
+    writer = (movie_stream(spark, source).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+              .queryName("catalogue"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def keyed_catalogue(spark: SparkSession, table_path: str) -> DataFrame | None:
-    df = read_keyed_table(spark, table_path)
+    df = read_keyed(spark, table_path)
     if df is None:
         return None
     return df.select("id", *[c for c in schemas.CATALOGUE_COLUMNS if c != "id"], "first_seen", "first_seq",
@@ -251,24 +238,28 @@ def keyed_catalogue(spark: SparkSession, table_path: str) -> DataFrame | None:
 def write_complete_output(table_path: str):
     """foreachBatch writer for complete-mode aggregates: one whole version per batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_version_path(table_path, batch_id))
+        batch.write.mode("overwrite").parquet(version_path(table_path, batch_id))
     return write
 
 
 def stream_review_counts(spark: SparkSession, source: topics.TopicSource, table_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Running review rows and messages per movie, written as a keyed table.
+    """Running review rows and messages per movie, kept in a keyed table.
 
     Each delivery yields rows with positions 0, 1, ...; a message that gives
     a movie at least one row has exactly one row at position 0, so messages
     are counted without a distinct aggregate.
     """
-    # An aggregate of a stream cannot follow the state of ``drop_seen``.
-    rows = msg.parse_review_messages(dedupe_deliveries(topics.read_topic_stream(spark, source))).where(F.col("movie_id").isNotNull())
-    counts = rows.groupBy("movie_id").agg(F.count("*").alias("review_rows"),
-                                          F.sum(F.when(F.col("pos") == 0, 1).otherwise(0)).cast("bigint").alias("messages"))
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(write_complete_output(table_path))
-              .option("checkpointLocation", checkpoint).queryName("review_counts"))
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("movie_id").agg(F.sum("review_rows").alias("review_rows"), F.sum("messages").alias("messages"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        ones = batch.where(F.col("movie_id").isNotNull()).select(
+            "movie_id", F.lit(1).alias("review_rows"), (F.col("pos") == 0).cast("int").alias("messages"))
+        upsert(add_up(ones), batch_id, table_path, "movie_id", lambda stored, new: add_up(stored.unionByName(new)))
+
+    writer = (review_stream(spark, source).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+              .queryName("review_counts"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from marquee.operators import catalogue as cat
 from marquee.operators import messages as msg
 from marquee.sources import topics
+from marquee.sources.keyed import read_keyed
 from marquee.sources.tables import read_table
 from marquee.streaming import pipelines as P
+from marquee.streaming.seen import drop_seen
 
 from .helpers import rows_of
 
@@ -69,7 +71,7 @@ def test_upsert_and_counts_across_batches(spark, sf001, scratch):
     rows = msg.stream_review_rows(reviews).where("movie_id IS NOT NULL")
     exp_counts = rows.groupBy("movie_id").agg(F.count("*").alias("review_rows"),
                                               F.count_distinct("ingest_seq").alias("messages"))
-    assert rows_of(P.read_keyed_table(spark, f"{scratch}/counts")) == rows_of(exp_counts)
+    assert rows_of(read_keyed(spark, f"{scratch}/counts")) == rows_of(exp_counts)
 
 
 def test_run_streams_counts(spark, sf001):
@@ -108,7 +110,7 @@ def test_no_delivery_is_lost_over_many_files_and_a_restart(spark, odd_dir, scrat
         spark.createDataFrame(messages[at:at + size], schema).coalesce(1).write.mode("append").parquet(topic)
 
     def drain():
-        stream = P.dedupe_deliveries(topics.read_topic_stream(spark, source))
+        stream = drop_seen(topics.read_topic_stream(spark, source), "ingest_seq")
         P.append_to_table(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
         return sorted(r[0] for r in spark.read.parquet(f"{scratch}/out").select("ingest_seq").collect())
 
