@@ -3,8 +3,8 @@
 Movies are re-sent over time with new popularity, votes or overview.  The
 current version of an id is its delivery with the greatest
 ``(msg_time, ingest_seq)``, so a late delivery never replaces a newer one.
-The merge is aggregated partially before the shuffle, which keeps a hot id that is re-sent everywhere from landing whole on one
-task.
+Versions are merged before the shuffle as well as after it, so an id that is
+re-sent everywhere is a few rows by the time it reaches one task.
 """
 
 from __future__ import annotations
@@ -27,11 +27,12 @@ def latest_movies(movie_rows: DataFrame) -> DataFrame:
     order = F.struct("msg_time", "ingest_seq")
     derived = ["description", "normalized_vote_average"]
     values = [c for c in CATALOGUE_COLUMNS if c not in ("id", *derived)]
-    merged = (movie_rows.where(F.col("id").isNotNull()).groupBy("id")
-              .agg(*[F.max_by(c, order).alias(c) for c in values], F.min(order).alias("first"),
-                   F.count_distinct("ingest_seq").alias("deliveries")))
-    return enrich_movies(merged).select(*CATALOGUE_COLUMNS, F.col("first.msg_time").alias("first_seen"),
-                                        F.col("first.ingest_seq").alias("first_seq"), "deliveries")
+    known = movie_rows.where(F.col("id").isNotNull())
+    merged = known.groupBy("id").agg(*[F.max_by(c, order).alias(c) for c in values], F.min(order).alias("first"))
+    # Distinct deliveries are counted apart, since all columns would otherwise be shuffled by delivery first.
+    sent = known.select(F.col("id").alias("sent_id"), "ingest_seq").distinct().groupBy("sent_id").agg(F.count("*").alias("deliveries"))
+    return enrich_movies(merged).join(sent, F.col("id") == F.col("sent_id"), "left").select(
+        *CATALOGUE_COLUMNS, F.col("first.msg_time").alias("first_seen"), F.col("first.ingest_seq").alias("first_seq"), "deliveries")
 
 
 def merge_catalogue_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -112,27 +113,24 @@ def export_documents(catalogue: DataFrame) -> DataFrame:
                             F.year("release_date").cast("int").alias("release_year"))
 
 
-def pages_to_movies(pages: DataFrame, from_page: int = 1) -> DataFrame:
-    """Movie rows of downloaded discovery pages, newest fetch of each page only.
+def newest_fetches(pages: DataFrame, from_page: int = 1) -> DataFrame:
+    """``(page, fetched_at, movies)``: the newest fetch of each page from ``from_page`` on."""
+    return (pages.where(F.col("page") >= F.lit(from_page)).groupBy("page")
+            .agg(F.max_by(F.struct("fetched_at", "movies"), F.col("fetched_at")).alias("p"))
+            .select("page", "p.fetched_at", "p.movies"))
 
-    Pages before ``from_page`` are skipped (resume point).  Each non-NULL
-    element of the page's list gives a row with its 0-based ``pos``.
-    """
+
+def pages_to_movies(fetches: DataFrame) -> DataFrame:
+    """Movie rows of downloaded pages: each non-NULL element of a page's list with its 0-based ``pos``."""
     from ..functions.dates import lenient_release_date
 
-    newest = (pages.where(F.col("page") >= F.lit(from_page))
-              .groupBy("page")
-              .agg(F.max_by(F.struct("fetched_at", "movies"), F.col("fetched_at")).alias("p")))
-    rows = newest.select("page", F.col("p.fetched_at").alias("fetched_at"),
-                         F.posexplode(F.col("p.movies")).alias("pos", "m")).where(F.col("m").isNotNull())
-    out = rows.select(
+    rows = fetches.select("page", "fetched_at", F.posexplode("movies").alias("pos", "m")).where(F.col("m").isNotNull())
+    return enrich_movies(rows.select(
         "page", F.col("pos").cast("int").alias("pos"), "fetched_at",
         *[F.col(f"m.{c}").alias(c) for c in ["id", "title", "original_title", "original_language", "overview",
                                               "genre_ids", "popularity", "vote_average", "vote_count"]],
         lenient_release_date(F.col("m.release_date")).alias("release_date"),
-        *[F.col(f"m.{c}").alias(c) for c in ["adult", "video", "backdrop_path", "poster_path"]])
-    return (out.withColumn("description", F.concat(F.col("title"), F.lit(" - "), F.col("overview")))
-               .withColumn("normalized_vote_average", F.col("vote_average").cast("double") / F.lit(10.0)))
+        *[F.col(f"m.{c}").alias(c) for c in ["adult", "video", "backdrop_path", "poster_path"]]))
 
 
 def catalogue_history(movie_rows: DataFrame) -> DataFrame:

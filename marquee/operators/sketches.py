@@ -1,61 +1,24 @@
-"""Frequency sketches for heavily requested names.
-
-``heavy_hitters`` is a mergeable Misra-Gries summary.  Each partition folds
-its names into at most ``capacity`` counters (pandas inside the task); the
-partial summaries are merged by one aggregation on the name, and the merged
-summary is pruned again by subtracting its (capacity + 1)-th largest count,
-as in the mergeable-summaries construction.  A Misra-Gries count never
-exceeds the true count and undercounts by at most ``N / (capacity + 1)``.
-The candidates it keeps are then counted exactly by a semi-join against the
-bounded candidate set, which gives ``requests`` with no error at all; the
-sketch's role is to bound which names are examined.
-"""
+"""Heavily requested names by Spark's frequency sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def heavy_hitter_candidates(names: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Names that may reach a share of ``1 / capacity`` or more (mergeable Misra-Gries)."""
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Misra-Gries over one partition: at most ``capacity`` counters survive;
-        # pruning subtracts the (capacity + 1)-th largest count from all.
-        def prune(counters: dict) -> dict:
-            if len(counters) <= capacity:
-                return counters
-            cut = sorted(counters.values(), reverse=True)[capacity]
-            return {k: v - cut for k, v in counters.items() if v - cut > 0}
-
-        counters: dict = {}
-        for batch in batches:
-            for name, cnt in batch[column].value_counts(sort=False).items():
-                counters[name] = counters.get(name, 0) + int(cnt)
-            if len(counters) > 4 * capacity:
-                counters = prune(counters)
-        counters = prune(counters)
-        yield pd.DataFrame({"name": list(counters.keys()), "c": list(counters.values())}, columns=["name", "c"])
-
-    partial = (names.select(F.col(column)).where(F.col(column).isNotNull())
-               .mapInPandas(summarize, "name string, c bigint"))
-    merged = partial.groupBy("name").agg(F.sum("c").alias("c"))
-    return merged.select("name")
+# The sketch overestimates a count by at most this share of all rows for each item it tracks.
+_ERROR_TIMES_ITEMS = 3.5
 
 
 def approx_top_names(names: DataFrame, column: str, min_share: float = 0.01, error: float = 0.005) -> DataFrame:
-    """Names with a share of at least ``min_share``, none below ``min_share - error``.
+    """``(name, requests, share)`` for every name with a share of at least ``min_share``.
 
-    Returns ``(name, requests, share)``.
+    Counts are never too low and at most ``error`` of all rows too high, so no name
+    below ``min_share - error`` is listed.
     """
-    capacity = int(1.0 / error) + 1
-    total = names.select(F.count(F.col(column))).scalar()
-    cands = heavy_hitter_candidates(names, column, capacity)
-    counted = (names.join(cands, names[column] == cands["name"], "left_semi")
-               .groupBy(column).agg(F.count("*").alias("requests")))
-    threshold = min_share - error / 2.0
-    return (counted.where(F.col("requests") >= total * F.lit(threshold))
-            .select(F.col(column).alias(column), "requests", (F.col("requests") / total).cast("double").alias("share")))
+    tracked = 2 ** int(2 * _ERROR_TIMES_ITEMS / error).bit_length()
+    most = int(1 / (min_share - error)) + 1  # no more names can reach the limit
+    known = names.where(F.col(column).isNotNull())
+    sketch = known.agg(F.count("*").alias("total"), F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(tracked)).alias("top"))
+    share = (F.col("count") / F.col("total")).alias("share")
+    return sketch.select("total", F.inline("top")).select(F.col("item").alias(column), F.col("count").alias("requests"), share).where(
+        F.col("share") >= min_share)

@@ -1,8 +1,9 @@
 """Batch jobs.  Each function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 Jobs whose purpose includes storing a result (the catalogue, clean ratings,
-topic folders, exports) write it under a fresh folder in the session's
-shared checkpoint folder and return the stored rows read back.
+topic folders, exports) return the stored rows read back.  Where such a job takes
+a path, it replaces the table there; otherwise it writes to a fresh folder in the
+session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from ..operators import health
 from ..operators import learning as ml
 from ..operators import messages as msg
 from ..operators import neighbours as nb
+from ..operators import pages as pg
 from ..operators import ratings as rat
 from ..operators import recommend as rec
 from ..operators import requests as req
@@ -37,17 +39,13 @@ DEFAULT_QUERY = "Brape, woum!"
 
 # ----------------------------------------------------------------- catalogue
 
-def latest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_movies(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Merge movie versions into the catalogue and store it keyed by id."""
-    path = work_dir(spark, "catalogue")
+    path = path or work_dir(spark, "catalogue")
     write_table(I.catalogue(spark, data_dir), path)
     return spark.read.parquet(path)
 
 
-def stream_movies_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.movie_rows(spark, data_dir)
-
-
 def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.replay_topic(I.movie_messages(spark, data_dir))
 
@@ -80,33 +78,30 @@ def get_movies_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.get_movies_by_id(I.catalogue(spark, data_dir), read_table(spark, data_dir, "movie_patches"))
 
 
-def export_movie_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_movie_documents(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the catalogue as documents in one folder per release year."""
-    path = work_dir(spark, "movie_documents")
+    path = path or work_dir(spark, "movie_documents")
     write_table(cat.export_documents(I.catalogue(spark, data_dir)), path, partition_by=["release_year"])
     back = spark.read.parquet(path)
     return back.select("id", "title", "genre_ids", "original_language", "popularity", "vote_average",
                        "vote_count", "release_date", "description", F.col("release_year").cast("int"))
 
 
-def ingest_pages(spark: SparkSession, data_dir: str, from_page: int = 1) -> DataFrame:
+def ingest_pages(spark: SparkSession, data_dir: str, from_page: int = 1, store: str | None = None) -> DataFrame:
     """Movie rows of the newest fetch of each page from ``from_page`` on.
 
-    Appends them to a movie table and records the highest page ingested as
-    the resume point for the next run.
+    With a ``store`` of earlier runs, only what is new since then is taken in.
     """
-    rows = cat.pages_to_movies(read_table(spark, data_dir, "discover_pages"), from_page)
-    base = work_dir(spark, "pages")
-    write_table(rows, f"{base}/movie", mode="append")
-    stored = spark.read.parquet(f"{base}/movie")
-    stored.agg(F.max("page").alias("last_page")).write.mode("overwrite").parquet(f"{base}/resume_point")
-    return stored
+    store = store or work_dir(spark, "pages")
+    pg.ingest_pages(read_table(spark, data_dir, "discover_pages"), store, from_page)
+    return pg.ingested_movies(spark, store)
 
 
 # ------------------------------------------------------------------- reviews
 
-def latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = work_dir(spark, "reviews")
+def latest_reviews(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Merge re-sent reviews and store one current row per review id."""
+    path = path or work_dir(spark, "reviews")
     write_table(I.current_reviews(spark, data_dir), path)
     return spark.read.parquet(path)
 

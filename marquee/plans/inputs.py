@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import schemas
 from ..operators import catalogue as cat
 from ..operators import messages as msg
 from ..operators import ratings as rat
@@ -38,8 +39,9 @@ def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "rated_movies"),
-            read_table(spark, data_dir, "raters"))
+    return (read_table(spark, data_dir, "ratings", schemas.RATINGS),
+            read_table(spark, data_dir, "rated_movies", schemas.RATED_MOVIES),
+            read_table(spark, data_dir, "raters", schemas.RATERS))
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

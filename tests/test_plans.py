@@ -1,7 +1,10 @@
 """Plan shape: filters reach the scan, top-k uses partial limits, no Python
 rows or cartesian products in the hot queries."""
 
+import re
+
 from marquee.plans import batch
+from marquee.plans import inputs as I
 
 
 def _plan(df):
@@ -28,3 +31,11 @@ def test_ratings_filter_pushed_down(spark, sf001):
 def test_similarity_has_no_film_pairs(spark, sf001):
     plan = _plan(batch.similar_movies_by_genre(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_catalogue_versions_are_shuffled_once(spark, sf001):
+    """All columns move by id only; deliveries are counted on two narrow columns."""
+    plan = _plan(I.catalogue(spark, sf001))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), 8\)", plan)
+    assert sorted(re.sub(r"#\w+", "", k) for k in keys) == ["id", "sent_id", "sent_id, ingest_seq"]
+    assert "sent_id" not in _plan(batch.release_distribution(spark, sf001))
