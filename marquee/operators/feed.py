@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsonfields as J
-from ..functions.dates import dmy_date, ymd_date
+from ..functions.dates import dmy_date, review_time, ymd_date
 from ..functions.genres import genre_positions
 
 MOVIE_TEXT = ["movieId", "title", "release_date", "video_release_date", "IMDb_URL"]
@@ -103,6 +103,34 @@ def feed_rejects(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("line_no", "reason", "line")
 
 
+def crawled_feed(fetches: DataFrame, review_rows: DataFrame) -> DataFrame:
+    """``(page, pos, line)``: a feed line for each film of a downloaded page, with the film's current reviews.
+
+    ``fetches`` holds one ``(page, movies)`` row per page.  Values stay as they were downloaded, dates included.
+    """
+    members = ["author", "author_details", "content", "created_at", "id", "updated_at", "url"]
+    at = review_time(F.col("updated_at")).alias("at")
+    current = (review_rows.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("review_id"))
+               .agg(F.max_by(F.struct("movie_id", F.struct(at, F.col("id").alias("by_id"), F.struct(*members).alias("review")).alias("placed")),
+                             F.struct(at, "ingest_seq", "pos")).alias("now")))
+    lists = current.where(F.col("now.movie_id").isNotNull()).groupBy(F.col("now.movie_id").alias("movie_id")).agg(
+        F.array_sort(F.collect_list("now.placed"), _by_time_and_id).alias("placed"))
+    films = fetches.select("page", F.posexplode("movies").alias("pos", "movie")).where(F.col("movie").isNotNull())
+    joined = films.join(lists, F.col("movie.id") == F.col("movie_id"), "left")
+    reviews = F.coalesce(F.transform("placed", lambda p: p["review"]), F.array().cast(f"array<{_type_of(review_rows, members)}>"))
+    return joined.select("page", F.col("pos").cast("int").alias("pos"), F.to_json(F.struct("movie", reviews.alias("review"))).alias("line"))
+
+
+def _type_of(df: DataFrame, columns: list[str]) -> str:
+    return f"struct<{', '.join(f'{c}: {df.schema[c].dataType.simpleString()}' for c in columns)}>"
+
+
+def _by_time_and_id(a: F.Column, b: F.Column) -> F.Column:
+    """Reviews by time of update, those without one first, then by id."""
+    x, y = (F.struct(p["at"], p["by_id"]) for p in (a, b))
+    return F.when(x < y, -1).when(x > y, 1).otherwise(0)
+
+
 def loaded_films(movie_rows: DataFrame, review_rows: DataFrame) -> DataFrame:
     """Every stored film of the feed with its reviews counted and their mean rating.
 

@@ -27,16 +27,34 @@ def resume_point(spark: SparkSession, store: str) -> int:
     return ingested_fetches(spark, store).agg(F.coalesce(F.max("page"), F.lit(0))).first()[0]
 
 
-def ingest_pages(pages: DataFrame, store: str, from_page: int = 1) -> None:
-    """Add the movie rows of new pages, and of pages fetched again, to the store."""
+def take_new_fetches(pages: DataFrame, store: str, from_page: int = 1) -> int:
+    """Set aside new pages, and pages fetched again, for the next run; returns its number."""
     spark = pages.sparkSession
     before = ingested_fetches(spark, store)
     run = before.agg(F.coalesce(F.max("run") + 1, F.lit(0))).first()[0]
     latest = before.groupBy("page").agg(F.max("fetched_at").alias("known_at")).withColumnRenamed("page", "known_page")
     new = (newest_fetches(pages, from_page).join(latest, F.col("page") == F.col("known_page"), "left")
            .where(F.col("known_at").isNull() | (F.col("fetched_at") > F.col("known_at"))))
-    pages_to_movies(new).write.mode("overwrite").parquet(f"{store}/movie/run={run}")
-    new.select("page", "fetched_at").write.mode("overwrite").parquet(f"{store}/fetches/run={run}")
+    new.select("page", "fetched_at", "movies").write.mode("overwrite").parquet(f"{store}/taken/run={run}")
+    return run
+
+
+def taken_fetches(spark: SparkSession, store: str, run: int) -> DataFrame:
+    """``(page, fetched_at, movies)`` of the pages set aside for a run."""
+    return spark.read.parquet(f"{store}/taken/run={run}")
+
+
+def finish_run(spark: SparkSession, store: str, run: int) -> None:
+    """List the fetches of a run as taken in, once all its output is written."""
+    taken_fetches(spark, store, run).select("page", "fetched_at").write.mode("overwrite").parquet(f"{store}/fetches/run={run}")
+
+
+def ingest_pages(pages: DataFrame, store: str, from_page: int = 1) -> None:
+    """Add the movie rows of new pages, and of pages fetched again, to the store."""
+    spark = pages.sparkSession
+    run = take_new_fetches(pages, store, from_page)
+    pages_to_movies(taken_fetches(spark, store, run)).write.mode("overwrite").parquet(f"{store}/movie/run={run}")
+    finish_run(spark, store, run)
 
 
 def ingested_movies(spark: SparkSession, store: str) -> DataFrame:

@@ -43,6 +43,20 @@ def autocomplete_requests(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("route") == AUTOCOMPLETE_ROUTE).select("request_id", "prefix")
 
 
+def awaited_titles(parsed: DataFrame, movie_rows: DataFrame) -> DataFrame:
+    """Requests for films that were not offered yet, with the film and time at which each title first came.
+
+    All versions of a film count.  Only the first time of a title matters: a request
+    at or after it was answered, an earlier one had to wait for it.
+    """
+    first = F.min(F.struct("msg_time", "ingest_seq", "id")).alias("first")
+    offered = movie_rows.where(F.col("id").isNotNull() & F.col("title").isNotNull()).groupBy("title").agg(first)
+    asked = recommend_requests(parsed).where(~F.col("blank")).select("request_id", "film_name", "received_at")
+    return (asked.join(offered, F.col("film_name") == F.col("title"), "left")
+            .where(F.col("first").isNull() | (F.col("first.msg_time") > F.col("received_at")))
+            .select("request_id", "film_name", "received_at", F.col("first.msg_time").alias("available_at"), F.col("first.id").alias("id")))
+
+
 def popular_requested_titles(parsed: DataFrame, k: int = 20) -> DataFrame:
     from pyspark.sql import Window
 

@@ -252,6 +252,11 @@ def recommendation_lists(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
                     F.coalesce("cards", F.array().cast(lists.schema["cards"].dataType)).alias("cards")))
 
 
+def awaited_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests turned away because their film was not offered yet, and when it came."""
+    return req.awaited_titles(I.parsed_requests(spark, data_dir), msg.parse_movie_messages(I.movie_messages(spark, data_dir)))
+
+
 def did_you_mean(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The catalogue titles closest to each requested name that is none of them."""
     return sug.did_you_mean(req.named_requests(I.parsed_requests(spark, data_dir)), I.catalogue(spark, data_dir), k)
@@ -375,6 +380,21 @@ def build_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(fd.ENVELOPE_SCHEMA).json(path)
 
 
+def crawl_feed(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Turn downloaded pages and reviews into feed lines, written as text, one JSON object per line.
+
+    With the ``store`` of earlier runs, only pages that are new since then give lines.
+    """
+    store = store or work_dir(spark, "crawl")
+    run = pg.take_new_fetches(read_table(spark, data_dir, "discover_pages"), store)
+    lines = fd.crawled_feed(pg.taken_fetches(spark, store, run), I.review_rows(spark, data_dir))
+    write_table(lines, f"{store}/lines/run={run}")
+    stored = spark.read.parquet(f"{store}/lines/run={run}")
+    stored.select("line").write.mode("overwrite").text(f"{store}/feed/run={run}")
+    pg.finish_run(spark, store, run)
+    return stored
+
+
 def store_users(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "users")
     write_table(fd.store_users(*I.rating_tables(spark, data_dir)), path)

@@ -15,7 +15,7 @@ from ..session import work_dir
 from ..sources import topics
 from ..sources.keyed import read_keyed
 from ..sources.tables import stream_location, table_path, write_table
-from ..streaming import dashboards, indexing, publishing
+from ..streaming import dashboards, indexing, livereviews, publishing
 from ..streaming import pipelines as P
 from . import inputs as I
 
@@ -145,6 +145,14 @@ def live_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.read_dashboards(spark, f"{base}/figures")
 
 
+def live_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current reviews with their film's title, kept by both topics' streams."""
+    base = work_dir(spark, "live_reviews")
+    livereviews.live_reviews(spark, topic_source(data_dir, "movie_messages"), topic_source(data_dir, "review_messages"),
+                             base).awaitTermination()
+    return livereviews.read_live_reviews(spark, base)
+
+
 def stream_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "stream_review_counts")
     with P.state_partitions(spark, _parallelism(spark)):

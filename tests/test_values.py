@@ -1,5 +1,6 @@
 """Review, lookup and dashboard jobs against plain Python over the stored messages."""
 
+import json
 import os
 import re
 from collections import Counter, defaultdict
@@ -8,8 +9,11 @@ from statistics import fmean
 import pyarrow.parquet as pq
 import pytest
 
+from marquee import schemas
 from marquee.plans import batch, streams
-from marquee.sources.tables import table_path
+from marquee.sources import topics
+from marquee.sources.tables import ensure_table, read_table, table_path
+from marquee.streaming.livereviews import live_reviews, read_live_reviews
 
 from . import bruteforce as ref
 from .helpers import norm, rows_of
@@ -166,3 +170,52 @@ def test_genre_stream_and_daily_outcomes(spark, folder):
     days = {r.request_id: norm(r.received_at).date() for r in _table(folder, "api_requests").itertuples()}
     outcomes = Counter((days[r["request_id"]], r["status"]) for r in batch.recommend_status(spark, folder).collect())
     assert rows_of(batch.request_outcomes_daily(spark, folder)) == _sorted((*k, n) for k, n in outcomes.items())
+
+
+def test_awaited_titles(spark, folder):
+    offered = defaultdict(list)
+    for m in ref.stream_movies(_table(folder, "movie_messages")).to_dict("records"):
+        if m["id"] == m["id"] and m["id"] is not None and m["title"] is not None:
+            offered[m["title"]].append((norm(m["msg_time"]), m["ingest_seq"], int(m["id"])))
+    expected = []
+    for r in _table(folder, "api_requests").itertuples():
+        name, _, blank = ref.parse_request(r.route, r.body)
+        at, first = norm(r.received_at), min(offered.get(name, []), default=(None,) * 3)
+        if r.route == "/recommend" and not blank and (first[0] is None or first[0] > at):
+            expected.append((r.request_id, name, at, first[0], first[2]))
+    assert expected and rows_of(batch.awaited_titles(spark, folder)) == _sorted(expected)
+
+
+def test_crawled_feed(spark, folder, reviews, review_rows, tmp_path):
+    store = str(tmp_path / "store")
+    lines = {(r["page"], r["pos"]): json.loads(r["line"]) for r in batch.crawl_feed(spark, folder, store).collect()}
+    rows = batch.ingest_pages(spark, folder).select("page", "pos", "id", "title", "vote_count").collect()
+    assert {k: tuple(v["movie"].get(c) for c in ("id", "title", "vote_count")) for k, v in lines.items()} == {
+        (r["page"], r["pos"]): tuple(r)[2:] for r in rows}
+    by_film = defaultdict(list)
+    for r in reviews.values():
+        by_film[r["movie_id"]].append(r)
+    for line in lines.values():
+        film = line["movie"].get("id")
+        expected = [] if film is None else sorted(by_film[film], key=lambda r: (r["updated"] is not None, r["updated"] or 0, r["id"]))
+        assert [(r.get("id"), r.get("content"), r.get("updated_at")) for r in line["review"]] == [
+            (r["id"], r["content"], r["updated_at"]) for r in expected]
+    assert sorted(json.loads(r[0])["movie"].get("id") or 0 for r in spark.read.text(f"{store}/feed").select("value").collect()) == sorted(
+        v["movie"].get("id") or 0 for v in lines.values())
+    assert batch.crawl_feed(spark, folder, store).count() == 0  # nothing is new
+
+
+@pytest.mark.parametrize("films_first", [True, False])
+def test_live_reviews_in_either_order(spark, folder, films, reviews, tmp_path, films_first):
+    """One topic comes whole before the other; then both come again."""
+    base, sources = str(tmp_path / "live"), {}
+    for name in ("movie_messages", "review_messages"):
+        sources[name] = topics.TopicSource(path=str(tmp_path / name))
+        ensure_table(spark, sources[name].path, schemas.MESSAGES)
+    for name in sorted(sources, reverse=not films_first) * 2:
+        part = read_table(spark, folder, name)
+        part.coalesce(1).write.mode("append").parquet(sources[name].path)
+        live_reviews(spark, *sources.values(), base).awaitTermination()
+    expected = [(i, r["movie_id"], r["movie_id"] in films, films.get(r["movie_id"], {}).get("title"), r["author"], r["rating"],
+                 r["content"], r["updated"]) for i, r in reviews.items()]
+    assert rows_of(read_live_reviews(spark, base)) == _sorted(expected)
