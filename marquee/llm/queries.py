@@ -43,9 +43,9 @@ def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return urls.judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"))
 
 
-def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Secrets in all documents, scanned into a new ledger."""
-    return secretscan.secret_report(read_table(spark, sf_dir, "documents"))
+def document_secrets(spark: SparkSession, sf_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in all documents.  With the ``ledger`` of earlier runs, only texts that are new to it are scanned."""
+    return secretscan.secret_report(read_table(spark, sf_dir, "documents"), ledger)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -62,19 +62,18 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(labels, segments))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8,
-               items_per_url: int = 12) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8) -> DataFrame:
     """Association rules ``(tokens, verdict, confidence, support)`` from ``(tokens, verdict)`` rows.
 
-    The first ``items_per_url`` tokens of an example are mined, which bounds the
-    number of combinations that one long URL can add.
+    All tokens of an example count, wherever they stand.  Those below the minimum
+    support are dropped before combinations are formed, so the rare segments of a long
+    path add none.
     """
     spark = labelled.sparkSession
     schema = "tokens array<string>, verdict string, confidence double, support double"
     if labelled.isEmpty():
         return spark.createDataFrame([], schema)
-    baskets = labelled.select(F.concat(F.slice("tokens", 1, items_per_url),
-                                       F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
+    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     target = F.col("consequent")[0]
     return (model.associationRules
