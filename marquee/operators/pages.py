@@ -60,4 +60,5 @@ def ingest_pages(pages: DataFrame, store: str, from_page: int = 1) -> None:
 def ingested_movies(spark: SparkSession, store: str) -> DataFrame:
     """The movie rows of the newest fetch of each page in the store."""
     newest = ingested_fetches(spark, store).groupBy("page").agg(F.max("fetched_at").alias("fetched_at"))
-    return spark.read.parquet(f"{store}/movie").join(newest, ["page", "fetched_at"], "left_semi").drop("run")
+    rows = spark.read.parquet(f"{store}/movie").drop("run")
+    return rows.join(newest, ["page", "fetched_at"], "left_semi").select(*rows.columns)

@@ -21,7 +21,8 @@ def test_growing_pages(spark, data_root, tmp_path, name):
             newest[r["page"]] = r
     expected = sorted(((p, pos, norm(r["fetched_at"]), m["id"], m["title"], None if m["title"] is None or m["overview"] is None else f"{m['title']} - {m['overview']}")
                        for p, r in newest.items() for pos, m in enumerate(r["movies"] or []) if m is not None), key=repr)
-    assert rows_of(batch.ingest_pages(spark, f"{data_root}/{name}"), COLUMNS) == expected
+    rows = batch.ingest_pages(spark, f"{data_root}/{name}")
+    assert rows.columns[:4] == COLUMNS[:4] and rows_of(rows, COLUMNS) == expected
     store, last = str(tmp_path / "store"), max(newest)
     assert pg.resume_point(spark, store) == 0
     half = pages.where(F.col("page") <= last // 2)
