@@ -5,10 +5,15 @@ histogram of piece lengths reaches the driver; it has at most as many bins as a
 sequence has tokens, whatever the corpus.  A configuration is a set of lengths
 that fit one sequence.  Multiplicative weights solve the linear program over
 configurations: each round prices the lengths, a knapsack finds the most
-valuable configuration, and lengths that are covered become cheaper.  Rounding
-uses each configuration a whole number of times; what is left is packed
-best-fit from the longest length down.  The plan names lengths and ranks, and
-the pieces look up their places by their rank among pieces of equal length.
+valuable configuration, and lengths that are covered become cheaper.
+
+At the first prices a length is worth its share of a sequence, so every
+configuration without room left is a most valuable one.  Many are taken from
+that pricing, each for other lengths and a whole number of times, which places
+nearly all pieces of a common corpus.  Further rounds price what is left; their
+solution is rounded down, and the last pieces are packed best-fit from the
+longest down.  The plan names lengths and ranks, and the pieces look up their
+places by their rank among pieces of equal length.
 
 Defined cases: a null text is empty; every document ends with the closing id,
 so an empty one has one token; repeated rows are packed each.
@@ -89,6 +94,44 @@ def _dearest_configuration(lengths: np.ndarray, bundles: list[tuple[int, int]],
     return counts
 
 
+def full_configurations(demand: Counter, capacity: int, group: int = 64, reserve: int = 1024) -> list[tuple[Pattern, int]]:
+    """Configurations that leave no room, with whole multiplicities; together they use no more than there is.
+
+    The lengths are dealt to groups of about ``group``, each with long and short ones.  The longest of a
+    group is completed by its knapsack, or else by one over the ``reserve`` shortest lengths, with as few
+    pieces as possible, so that short ones remain for later.  A length that nothing completes is left out.
+    """
+    lengths = np.array(sorted(demand, reverse=True), int)
+    left = np.array([demand[int(x)] for x in lengths], np.int64)
+    found, ready = [], left > 0
+    while ready.any():
+        groups = max(1, int(ready.sum()) // group)
+        for dealt in [np.flatnonzero(ready)[g::groups] for g in range(groups)]:
+            dealt = dealt[ready[dealt]]
+            if not len(dealt):
+                continue
+            longest = dealt[0]
+            room = capacity - int(lengths[longest])
+            shortest = np.flatnonzero(ready)[-reserve:]
+            for among in (dealt, np.append(longest, shortest[shortest > longest])):
+                spare = left[among] - (among == longest)
+                # The small deduction for each piece never outweighs a token of room.
+                prices = lengths[among] - 1 / (capacity + 1)
+                counts = _dearest_configuration(lengths[among], _bundles(lengths[among], spare, room), prices, room)
+                if counts @ lengths[among] == room:
+                    break
+            else:
+                ready[longest] = False
+                continue
+            counts = counts + (among == longest)
+            among, counts = among[counts > 0], counts[counts > 0]
+            times = int((left[among] // counts).min())
+            left[among] -= times * counts
+            ready[among] = left[among] > 0
+            found.append((tuple(zip(lengths[among].tolist(), counts.tolist(), strict=True)), times))
+    return found
+
+
 def solve_configurations(demand: Counter, capacity: int, least_rounds: int = 60, rate: float = 2.0,
                          tolerance: float = 0.005) -> list[tuple[Pattern, int]]:
     """Configurations with whole multiplicities that together use no more of any length than there is.
@@ -139,18 +182,26 @@ def best_fit(demand: Counter, capacity: int) -> list[tuple[Pattern, int]]:
     return [entry for entries in by_room.values() for entry in entries]
 
 
+def _unplaced(demand: Counter, chosen: list[tuple[Pattern, int]]) -> Counter:
+    left = Counter(demand)
+    for pattern, count in chosen:
+        for length, each in pattern:
+            left[length] -= each * count
+    return +left
+
+
 def packing_plan(demand: Counter, capacity: int = CAPACITY) -> pd.DataFrame:
     """Places by rank: ``(length, first_rank, each, sequence_id, offset)``, sorted by length and rank.
 
     The piece of ``length`` with rank ``r`` from ``first_rank`` on goes to sequence
     ``sequence_id + (r - first_rank) // each``.
     """
-    chosen = solve_configurations(demand, capacity)
-    left = Counter(demand)
-    for pattern, count in chosen:
-        for length, each in pattern:
-            left[length] -= each * count
-    chosen += best_fit(+left, capacity)
+    chosen = full_configurations(demand, capacity)
+    chosen += solve_configurations(_unplaced(demand, chosen), capacity)
+    chosen += best_fit(_unplaced(demand, chosen), capacity)
+    plain = best_fit(demand, capacity)
+    if sum(count for _, count in plain) < sum(count for _, count in chosen):
+        chosen = plain
     rows, sequence, rank = [], 0, Counter()
     for pattern, count in chosen:
         offset = 0
