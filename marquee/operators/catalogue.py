@@ -138,9 +138,18 @@ def catalogue_history(movie_rows: DataFrame) -> DataFrame:
 
     ``movie_rows`` holds each delivery once.  Versions follow each other by producer
     time, so a late delivery takes its place among them; the last one has no end.
+    They are put in order day by day, each day after the versions of all days before,
+    so that no task sorts all versions of a movie that is re-sent all the time.
     """
-    by_time = Window.partitionBy("id").orderBy("msg_time", "ingest_seq")
-    numbered = movie_rows.where(F.col("id").isNotNull()).withColumn("version", F.row_number().over(by_time)).withColumn(
-        "valid_to", F.lead("msg_time").over(by_time))
-    return numbered.select("id", "version", F.col("msg_time").alias("valid_from"), "valid_to", "ingest_seq",
-                           *[c for c in CATALOGUE_COLUMNS if c != "id"])
+    day = F.coalesce(F.floor(F.unix_micros("msg_time") / 86_400_000_000), F.lit(-2 ** 62)).alias("_day")
+    known = movie_rows.where(F.col("id").isNotNull())
+    days = known.groupBy("id", day).agg(F.count("*").alias("_versions"), F.min("msg_time").alias("_first"))
+    by_day = Window.partitionBy("id").orderBy("_day")
+    days = days.select("id", "_day", F.lead("_first").over(by_day).alias("_next"), F.coalesce(
+        F.sum("_versions").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    by_time = Window.partitionBy("id", "_day").orderBy("msg_time", "ingest_seq")
+    ordered = known.select("*", day).withColumn("_place", F.row_number().over(by_time)).withColumn(
+        "_until", F.lead("msg_time").over(by_time))
+    return ordered.join(days, ["id", "_day"]).select(
+        "id", (F.col("_before") + F.col("_place")).cast("int").alias("version"), F.col("msg_time").alias("valid_from"),
+        F.coalesce("_until", "_next").alias("valid_to"), "ingest_seq", *[c for c in CATALOGUE_COLUMNS if c != "id"])

@@ -44,15 +44,15 @@ def enrich_movies(df: DataFrame) -> DataFrame:
               .withColumn("normalized_vote_average", F.col("vote_average").cast("double") / F.lit(10.0)))
 
 
-def parse_movie_messages(messages: DataFrame) -> DataFrame:
-    """One movie row per message: typed fields, strict release date, enrichment.
+def parse_movie_messages(messages: DataFrame, *keep: str) -> DataFrame:
+    """One movie row per message: typed fields, strict release date, enrichment; columns named in ``keep`` stay.
 
     Junk (NULL, non-JSON or non-object bodies) gives a row whose 14 movie
     columns are all NULL, so no message is lost; ``movie_quarantine`` says why.
     """
-    parsed = messages.select("ingest_seq", "msg_time",
-                             J.parse_json_text(F.col("value").cast("string")).alias("_v"))
-    return enrich_movies(parse_movie_values(parsed, "_v", ["ingest_seq", "msg_time"]))
+    kept = ["ingest_seq", "msg_time", *keep]
+    parsed = messages.select(*kept, J.parse_json_text(F.col("value").cast("string")).alias("_v"))
+    return enrich_movies(parse_movie_values(parsed, "_v", kept))
 
 
 def stream_movie_rows(messages: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from .. import schemas
 from ..session import work_dir
 from ..sources import topics
 from ..sources.keyed import read_keyed
-from ..sources.tables import stream_location, table_path, write_table
-from ..streaming import dashboards, indexing, livereviews, publishing
+from ..sources.tables import read_table, stream_location, table_path, write_table
+from ..streaming import dashboards, indexing, livereviews, publishing, syncing
 from ..streaming import pipelines as P
 from . import inputs as I
 
@@ -145,6 +145,24 @@ def live_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.read_dashboards(spark, f"{base}/figures")
 
 
+def sync_catalogue(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Bring the catalogue up to date from both topics, the downloaded pages and the patches.
+
+    With a ``store`` of earlier runs, only what is new since then is read.
+    """
+    store = store or work_dir(spark, "sync_catalogue")
+
+    def growing(name: str) -> DataFrame:
+        folder, opts = stream_location(spark, table_path(data_dir, name))
+        return spark.readStream.schema(read_table(spark, data_dir, name).schema).options(**opts).parquet(folder)
+
+    log = topics.TopicSource(path=table_path(data_dir, "movie_log"), broker_columns=True)
+    with P.state_partitions(spark, _parallelism(spark)):
+        syncing.sync_catalogue(spark, topic_source(data_dir, "movie_messages"), log, growing("discover_pages"),
+                               growing("movie_patches"), f"{store}/catalogue", f"{store}/_checkpoint").awaitTermination()
+    return syncing.synced_catalogue(spark, f"{store}/catalogue")
+
+
 def live_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reviews with their film's title, kept by both topics' streams."""
     base = work_dir(spark, "live_reviews")
