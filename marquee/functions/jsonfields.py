@@ -25,9 +25,13 @@ def parse_json_text(text: Column) -> Column:
     The parser stops after the first complete value, so the text is wrapped in an
     array with an end mark: anything after the value then breaks the array.
     """
+    def only_value(wrapped: Column) -> Column:
+        end = F.call_function("try_variant_get", wrapped, F.lit("$[1]"), F.lit("string"))
+        return F.when(end == _END_MARK, F.call_function("variant_get", wrapped, F.lit("$[0]")))
+
     wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    end = F.call_function("try_variant_get", wrapped, F.lit("$[1]"), F.lit("string"))
-    return F.when(end == _END_MARK, F.call_function("variant_get", wrapped, F.lit("$[0]")))
+    # Both members are read inside the function of a one-element array, since an expression used twice is parsed twice.
+    return F.get(F.transform(F.array(wrapped), only_value), F.lit(0))
 
 
 def member(v: Column, name: str) -> Column:

@@ -61,20 +61,20 @@ def genre_sizes(catalogue: DataFrame) -> DataFrame:
     return genre_memberships(catalogue).groupBy("genre_id").agg(F.count("*").alias("films"))
 
 
-def resolve_requests(named: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Requests joined to their seed (NULL seed when no title matches)."""
-    return named.join(seeds(catalogue), F.col("film_name") == F.col("seed_title"), "left").drop("seed_title")
-
-
 def recommend(named: DataFrame, catalogue: DataFrame, k: int = 10,
               image_base: str = DEFAULT_IMAGE_BASE) -> DataFrame:
     """Recommendation rows: per request, seed genre position and hit rank."""
-    resolved = resolve_requests(named, catalogue).where(F.col("seed_id").isNotNull())
-    slots = resolved.select("request_id", "film_name",
-                            F.posexplode("seed_genres").alias("genre_pos", "genre_id"))
-    hits = first_k_per_genre(catalogue, k)
-    rows = slots.join(hits, "genre_id")
-    return rows.select(
+    return answer(named, seeds(catalogue), first_k_per_genre(catalogue, k), image_base)
+
+
+def answer(named: DataFrame, seed_table: DataFrame, hits: DataFrame, image_base: str = DEFAULT_IMAGE_BASE) -> DataFrame:
+    """Recommendation rows from the :func:`seeds` and the :func:`first_k_per_genre` of a catalogue.
+
+    Only joins are left to do, so ``named`` may be a stream.
+    """
+    slots = named.join(seed_table, F.col("film_name") == F.col("seed_title")).select(
+        "request_id", "film_name", F.posexplode("seed_genres").alias("genre_pos", "genre_id"))
+    return slots.join(hits, "genre_id").select(
         "request_id", "film_name", F.col("genre_pos").cast("int").alias("genre_pos"), "genre_id", "hit_rank",
         "id", "title", "original_language", "overview",
         F.concat(F.lit(image_base), F.col("backdrop_path")).alias("backdrop_url"))

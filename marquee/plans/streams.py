@@ -209,6 +209,5 @@ def stream_recommend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     folder, opts = stream_location(spark, table_path(data_dir, "api_requests"))
     requests = spark.readStream.schema(schemas.API_REQUESTS).options(**opts).parquet(folder)
     with P.state_partitions(spark, _parallelism(spark)):
-        q = P.stream_recommend(spark, requests, f"{base}/catalogue", f"{base}/answers", f"{base}/_checkpoint", k)
-    q.awaitTermination()
-    return P.read_answers(spark, f"{base}/answers", RECOMMEND_ROWS)
+        P.stream_recommend(spark, requests, f"{base}/catalogue", base, k).awaitTermination()
+    return spark.read.schema(RECOMMEND_ROWS).parquet(f"{base}/answers")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,7 +24,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.parquet(path)
 
 
-def ensure_table(spark: SparkSession, path: str, ddl: str) -> None:
+def ensure_table(spark: SparkSession, path: str, ddl: str | StructType) -> None:
     """Create an empty Parquet table with the given schema unless one exists."""
     from pyspark.sql.utils import AnalysisException
 

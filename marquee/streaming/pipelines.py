@@ -26,6 +26,7 @@ import contextlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from .. import schemas
 from ..operators import catalogue as cat
@@ -34,7 +35,7 @@ from ..operators import recommend as rec
 from ..operators import requests as req
 from ..sources import topics
 from ..sources.keyed import read_keyed, upsert
-from ..sources.tables import ensure_table
+from ..sources.tables import ensure_table, write_table
 from .seen import drop_seen
 
 
@@ -66,7 +67,7 @@ def review_stream(spark: SparkSession, source: topics.TopicSource, limit: int |
     return msg.parse_review_messages(drop_seen(topics.read_topic_stream(spark, source, limit), "ingest_seq"))
 
 
-def append_to_table(df: DataFrame, table_path: str, checkpoint: str, ddl: str | None = None,
+def append_to_table(df: DataFrame, table_path: str, checkpoint: str, ddl: str | StructType | None = None,
                     available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table with a checkpoint (exactly-once file sink)."""
     spark = df.sparkSession
@@ -292,31 +293,16 @@ def enrich_reviews_with_titles(spark: SparkSession, source: topics.TopicSource,
     return append_to_table(out, table_path, checkpoint, query_name="reviews_with_titles")
 
 
-def stream_recommend(spark: SparkSession, requests_stream: DataFrame, catalogue_path: str, table_path: str,
-                     checkpoint: str, k: int = 10, image_base: str = rec.DEFAULT_IMAGE_BASE,
-                     available_now: bool = True) -> StreamingQuery:
-    """Answer each micro-batch of requests against the stored catalogue.
+def stream_recommend(spark: SparkSession, requests_stream: DataFrame, catalogue_path: str, base: str,
+                     k: int = 10, image_base: str = rec.DEFAULT_IMAGE_BASE, available_now: bool = True) -> StreamingQuery:
+    """Append the answers to a stream of requests to ``{base}/answers``.
 
-    Ranking windows are not allowed on a streaming DataFrame, so each
-    micro-batch is answered as a batch query; answers go to a folder named by
-    the batch id, which a re-run overwrites, so every request is answered once.
+    The catalogue is ranked once, when the stream starts: the film that each title names and the first ``k`` films
+    of each genre are stored, and every micro-batch is only joined with them.
     """
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        sess = batch.sparkSession
-        named = req.named_requests(req.parse_requests(batch))
-        rows = rec.recommend(named, sess.read.parquet(catalogue_path), k, image_base)
-        rows.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id:012d}")
-
-    writer = (requests_stream.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
-              .queryName("recommend"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def read_answers(spark: SparkSession, table_path: str, ddl: str) -> DataFrame:
-    """All answers written by ``stream_recommend`` so far."""
-    from ..sources.tables import path_exists
-
-    if not path_exists(spark, table_path):
-        return spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).parquet(table_path).select(*[f.split()[0] for f in ddl.split(", ")])
+    catalogue = spark.read.parquet(catalogue_path)
+    write_table(rec.seeds(catalogue), f"{base}/seeds")
+    write_table(rec.first_k_per_genre(catalogue, k), f"{base}/genre_hits")
+    named = req.named_requests(req.parse_requests(requests_stream))
+    answers = rec.answer(named, spark.read.parquet(f"{base}/seeds"), spark.read.parquet(f"{base}/genre_hits"), image_base)
+    return append_to_table(answers, f"{base}/answers", f"{base}/_checkpoint", answers.schema, available_now, "recommend")
