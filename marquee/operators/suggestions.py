@@ -55,7 +55,8 @@ def did_you_mean(named: DataFrame, catalogue: DataFrame, k: int = 3) -> DataFram
     forms = titles.withColumn("form", norm_title(F.col("title")))
     name_keys = unknown.select("name").distinct().select("name", F.explode(deletion_keys(F.col("name"), allowed_edits(F.col("name")))).alias("key"))
     form_keys = forms.select("form").distinct().select("form", F.explode(deletion_keys(F.col("form"), F.lit(MOST_EDITS))).alias("key"))
-    met = (name_keys.join(form_keys, "key")
+    # Their number is many times that of the texts, so neither side is ever gathered in one place for the join.
+    met = (name_keys.hint("merge").join(form_keys.hint("merge"), "key")
            .where(F.abs(F.length("name") - F.length("form")) <= allowed_edits(F.col("name"))).select("name", "form").distinct())
     close = met.withColumn("distance", F.levenshtein("name", "form", MOST_EDITS)).where(
         F.col("distance").between(0, allowed_edits(F.col("name"))))

@@ -67,3 +67,12 @@ def test_stored_requests(spark, data_root, folder):
     assert sorted(map(tuple, suggested.collect())) == _expected(names, titles)
     plan = suggested._jdf.queryExecution().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_deletion_keys_are_not_broadcast(spark):
+    """Texts made up for the test, few enough for Spark to broadcast either side."""
+    named = spark.createDataFrame([(1, "abcdefgh")], "request_id long, film_name string")
+    catalogue = spark.createDataFrame([("abcdefxh",)], "title string")
+    plan = did_you_mean(named, catalogue)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [key#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
