@@ -1,6 +1,7 @@
 """Similar films, recommendations and their evaluation against plain Python."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
@@ -97,3 +98,21 @@ def test_a_busy_rater_is_dealt_to_blocks(spark):
     assert whole == dealt and len(whole) == 300 * 299 // 2
     got = nb.similar_films(rated, 3).where(F.col("movieId") == 50).orderBy("rank").collect()
     assert [tuple(r)[1:] for r in got] == _similar(last, 3)[50]
+
+
+def test_similar_films_need_no_row_for_a_pair(spark):
+    """Ratings made up for the test: one rater has rated every film, and some films have many raters."""
+    rng = random.Random(4)
+    rows = [(0, f, 1 + f * f % 5) for f in range(400)] + [
+        (u, f, rng.randint(1, 5)) for u in range(1, 60) for f in {0, 1, *rng.choices(range(400), k=6)}]
+    rated = spark.createDataFrame(rows, "userId long, movieId long, rating int")
+    last = defaultdict(dict)
+    for user, film, rating in rows:
+        last[user][film] = rating
+    similar = nb.similar_films(rated, 5, block_ratings=100, many_ratings=40)
+    got = defaultdict(list)
+    for r in similar.orderBy("movieId", "rank").collect():
+        got[r["movieId"]].append(tuple(r)[1:])
+    assert got == _similar(last, 5)
+    plan = similar._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and plan.count("Generate explode") == 1
