@@ -33,6 +33,12 @@ def test_similarity_has_no_film_pairs(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_similarity_pairs_only_signatures_of_many_genres(spark, sf001):
+    plan = batch.similar_movies_by_genre(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    by_genre = [line for line in plan.splitlines() if "Join Inner, (genre#" in line]
+    assert len(by_genre) == 2 and "Join Inner, (common#" in plan
+
+
 def test_catalogue_versions_are_shuffled_once(spark, sf001):
     """All columns move by id only; deliveries are counted on two narrow columns."""
     plan = _plan(I.catalogue(spark, sf001))
