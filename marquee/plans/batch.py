@@ -242,14 +242,20 @@ def recommend_status(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 
 def recommendation_lists(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ordered cards of each answered request.
+
+    They depend on the genres of the film asked for alone, so they are put together
+    once for each list of genres, for the first request that leads to it.
+    """
     parsed = I.parsed_requests(spark, data_dir)
     catalogue = I.catalogue(spark, data_dir)
-    ok = rec.recommend_status(req.recommend_requests(parsed), catalogue, k).where(F.col("status") == "ok")
-    lists = rec.recommendation_lists(rec.recommend(req.named_requests(parsed), catalogue, k))
-    return (ok.select("request_id", "film_name")
-            .join(lists.select(F.col("request_id").alias("rid"), "cards"), F.col("request_id") == F.col("rid"), "left")
-            .select("request_id", "film_name",
-                    F.coalesce("cards", F.array().cast(lists.schema["cards"].dataType)).alias("cards")))
+    ok = rec.recommend_status(req.recommend_requests(parsed), catalogue, k).where(F.col("status") == "ok").select("request_id", "film_name")
+    asked = ok.join(rec.seeds(catalogue).select("seed_title", "seed_genres"), F.col("film_name") == F.col("seed_title"))
+    first = asked.groupBy("seed_genres").agg(F.min(F.struct("request_id", "film_name")).alias("first")).select("seed_genres", "first.*")
+    lists = rec.recommendation_lists(rec.recommend(first.select("request_id", "film_name"), catalogue, k))
+    by_genres = first.select("seed_genres", "request_id").join(lists.select("request_id", "cards"), "request_id").drop("request_id")
+    return asked.join(by_genres, "seed_genres", "left").select(
+        "request_id", "film_name", F.coalesce("cards", F.array().cast(lists.schema["cards"].dataType)).alias("cards"))
 
 
 def awaited_titles(spark: SparkSession, data_dir: str) -> DataFrame:

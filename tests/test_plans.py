@@ -39,6 +39,11 @@ def test_similarity_pairs_only_signatures_of_many_genres(spark, sf001):
     assert len(by_genre) == 2 and "Join Inner, (common#" in plan
 
 
+def test_cards_are_put_together_once_for_each_list_of_genres(spark, sf001):
+    plan = batch.recommendation_lists(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[seed_genres#\d+\], \[.*min\(", plan)
+
+
 def test_catalogue_versions_are_shuffled_once(spark, sf001):
     """All columns move by id only; deliveries are counted on two narrow columns."""
     plan = _plan(I.catalogue(spark, sf001))
