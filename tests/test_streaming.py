@@ -133,3 +133,14 @@ def test_a_limit_that_cannot_be_kept_is_refused(spark, odd_dir):
     source = topics.TopicSource(path=f"{odd_dir}/movie_messages.parquet")
     with pytest.raises(ValueError, match="segment_size"):
         topics.read_topic_stream(spark, source, limit=10)
+
+
+def test_a_bounded_batch_is_not_spread_over_many_tasks(spark, sf001, scratch):
+    messages = read_table(spark, sf001, "movie_messages").limit(300).coalesce(1)
+    messages.write.option("maxRecordsPerFile", 100).parquet(f"{scratch}/topic")
+    source = topics.TopicSource(path=f"{scratch}/topic", segment_size=100)
+    query = P.throttled_movie_ingest(spark, source, f"{scratch}/movie", f"{scratch}/ck", limit=100)
+    query.awaitTermination()
+    batches = [p for p in query.recentProgress if p.numInputRows]
+    assert [p.numInputRows for p in batches] == [100, 100, 100]
+    assert {p.stateOperators[0].numShufflePartitions for p in batches} == {1}
