@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from marquee.operators import feed as fd
 from marquee.operators import messages as msg
 from marquee.plans import streams
 from marquee.sources.tables import read_table
-from marquee.streaming import publishing
+from marquee.streaming import publishing, seen
 
 from .helpers import rows_of
 
@@ -90,3 +91,20 @@ def test_documents_in_any_format(spark, odd_dir, sink_format):
     expected = documents(movies, "movie", F.lit(0)) + documents(reviews, "review", F.col("pos"))
     got = streams.index_documents(spark, odd_dir, sink_format).collect()
     assert sorted((r["index"], r["ingest_seq"], r["pos"], _json(r["doc"])) for r in got) == sorted(expected)
+
+
+def test_python_gets_few_feed_lines_at_once(spark, tmp_path, monkeypatch):
+    """A longer feed makes more groups, not larger ones."""
+    def sizes(key, frames, state):
+        lengths = [len(frame) for frame in frames]
+        yield pd.DataFrame({"line_no": [sum(lengths)], "line": [str(max(lengths))]})
+
+    monkeypatch.setattr(seen, "_drop_seen", sizes)
+    monkeypatch.setattr(streams, "work_dir", lambda spark, name: f"{tmp_path}/{name}")
+    # Lines made up for the test; their sizes come back as refused lines.
+    spark.range(20000).selectExpr("id as line_no", "'{}' as line").write.parquet(f"{tmp_path}/feed_lines.parquet")
+    streams.stream_publish_feed(spark, str(tmp_path))
+    groups = publishing.rejects(spark, f"{tmp_path}/stream_publish_feed").collect()
+    assert sum(g["line_no"] for g in groups) == 20000
+    assert max(g["line_no"] for g in groups) <= 1024
+    assert max(int(g["line"]) for g in groups) <= 1000
