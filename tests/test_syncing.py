@@ -1,5 +1,6 @@
 """The synced catalogue equals a plain Python merge of all sources, however they grow between runs."""
 
+import json
 from collections import defaultdict
 
 import pytest
@@ -10,6 +11,7 @@ from marquee.operators import messages as msg
 from marquee.plans.streams import sync_catalogue
 from marquee.sources.tables import read_table
 from marquee.sources.topics import broker_rows
+from marquee.streaming import seen
 
 from .helpers import norm, rows_of
 
@@ -70,3 +72,27 @@ def test_empty_sources(spark, odd_dir, tmp_path):
     synced = sync_catalogue(spark, str(tmp_path))
     assert synced.count() == 0
     assert synced.schema == sync_catalogue(spark, odd_dir).schema
+
+
+def test_python_gets_few_messages_of_both_topics_at_once(spark, odd_dir, tmp_path, monkeypatch):
+    """Longer topics make more groups, not larger ones."""
+    def sizes(key, frames, state):
+        frames = list(frames)
+        source, block = key
+        # A film made up for the test stands for each group and has its size as votes.
+        film = {"id": 2 * int(block) + (source == "log"), "vote_count": sum(map(len, frames))}
+        yield frames[0][:1].filter(regex="^[^_]").assign(value=json.dumps(film).encode())
+
+    monkeypatch.setattr(seen, "_drop_seen", sizes)
+    for table in TABLES:
+        rows = read_table(spark, odd_dir, table)
+        if table in ("movie_messages", "movie_log"):
+            number = "ingest_seq" if table == "movie_messages" else "offset"
+            one = rows.limit(1).withColumn("partition", F.lit(0)).drop(number)
+            rows = one.crossJoin(spark.range(20000).withColumnRenamed("id", number)).select(rows.columns)
+        else:
+            rows = rows.limit(0)
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    groups = [r["vote_count"] for r in sync_catalogue(spark, str(tmp_path)).collect()]
+    assert sum(groups) == 40000
+    assert max(groups) <= 1024
