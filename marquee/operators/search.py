@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import norm_title, tokens
 
+LIST_ROWS = 512
+
 
 def match_title(named: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every film whose title equals the request's name exactly (case and spaces kept)."""
@@ -15,6 +17,13 @@ def match_title(named: DataFrame, catalogue: DataFrame) -> DataFrame:
             .select("request_id", "film_name", "id", "title"))
 
 
+def _listed(rows: DataFrame, key: str, columns: list[str], name: str) -> DataFrame:
+    """The ``columns`` of each key's rows in lists of at most ``LIST_ROWS``."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*columns))
+    return (rows.select(key, *columns, F.floor((place - 1) / LIST_ROWS).alias("_list"))
+            .groupBy(key, "_list").agg(F.collect_list(F.struct(*columns)).alias(name)).drop("_list"))
+
+
 def autocomplete(prefix_requests: DataFrame, catalogue: DataFrame, prefix_lengths: list[int]) -> DataFrame:
     """Every film whose lower-cased title starts with the lower-cased prefix.
 
@@ -23,6 +32,11 @@ def autocomplete(prefix_requests: DataFrame, catalogue: DataFrame, prefix_length
     lengths of the lower-cased prefixes), and requests join on the whole
     lower-cased prefix.  No title-by-request comparison is made, and
     ``%``/``_`` stay literal because no pattern matching is involved.
+
+    Many requests share a prefix, and each gets all its films.  So both sides join as
+    lists, and pairs of lists are spread over the tasks before they are written out.
+    Each film then comes with the same run of requests as the film before it, which
+    columnar files store in a small part of the space.
     """
     reqs = (prefix_requests.where(F.col("prefix").isNotNull() & (F.col("prefix") != ""))
             .withColumn("pkey", F.lower("prefix")))
@@ -33,8 +47,11 @@ def autocomplete(prefix_requests: DataFrame, catalogue: DataFrame, prefix_length
     low = F.lower(F.col("title"))
     films = (catalogue.select("id", "title").where(F.col("title").isNotNull())
              .select("id", "title", F.explode(F.transform(F.filter(lengths, lambda n: n <= F.length(low)),
-                                                          lambda n: F.substring(low, 1, n))).alias("tkey")))
-    return reqs.join(films, F.col("pkey") == F.col("tkey")).select("request_id", "prefix", "id", "title")
+                                                          lambda n: F.substring(low, 1, n))).alias("pkey")))
+    pairs = (_listed(reqs, "pkey", ["prefix", "request_id"], "asked")
+             .join(_listed(films, "pkey", ["id", "title"], "films"), "pkey").repartition("asked", "films"))
+    return (pairs.select("asked", F.inline("films")).select(F.inline("asked"), "id", "title")
+            .select("request_id", "prefix", "id", "title"))
 
 
 def prefix_lengths_of(prefix_requests: DataFrame) -> list[int]:
